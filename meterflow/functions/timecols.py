@@ -24,16 +24,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def wall_clock_to_instant(c: Column | str) -> Column:
-    """A zoneless timestamp as the instant showing the same wall clock in UTC."""
+# Session time-zone names that mean UTC itself.
+UTC_NAMES = frozenset({"UTC", "ETC/UTC", "GMT", "ETC/GMT", "Z", "+00:00", "UNIVERSAL", "ETC/UNIVERSAL", "ZULU", "ETC/ZULU"})
+
+
+def session_is_utc(spark) -> bool:
+    """True when the session time zone is UTC, so casting a zoneless timestamp to an
+    instant is exact and needs no zone rules."""
+    return str(spark.conf.get("spark.sql.session.timeZone")).upper() in UTC_NAMES
+
+
+def wall_clock_to_instant(c: Column | str, utc_session: bool = False) -> Column:
+    """A zoneless timestamp as the instant showing the same wall clock in UTC.
+
+    In a UTC session this is a plain cast. Otherwise the instant is rebuilt from
+    the wall-clock fields with an explicit UTC zone, which is exact in every
+    zone (even inside a daylight-saving gap) but costs more per row.
+    """
     c = _col(c)
+    if utc_session:
+        return c.cast("timestamp")
     return F.make_timestamp(
         F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
         F.date_part(F.lit("SECOND"), c), F.lit("UTC"),
     )
 
 
-def to_instant(c: Column | str, data_type: str) -> Column:
+def to_instant(c: Column | str, data_type: str, utc_session: bool = False) -> Column:
     """Any supported time column as an instant read in UTC.
 
     ``data_type`` is the Spark simple type name of the column: zoneless
@@ -41,7 +58,7 @@ def to_instant(c: Column | str, data_type: str) -> Column:
     with :func:`parse_wall_clock_text`.
     """
     if data_type == "timestamp_ntz":
-        return wall_clock_to_instant(c)
+        return wall_clock_to_instant(c, utc_session)
     if data_type == "timestamp":
         return _col(c)
     if data_type == "string":

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.config import FILL_DEFAULTS, RULE_ORDER, CleaningRules
-from meterflow.functions.timecols import to_instant
+from meterflow.functions.timecols import session_is_utc, to_instant
 from meterflow.functions.rounding import half_up_ratio
 
 PICKUP = "pickup_datetime"
@@ -48,7 +48,8 @@ def parse_timestamps(
     """
     mapping = mapping or {PICKUP: "tpep_pickup_datetime", DROPOFF: "tpep_dropoff_datetime"}
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    return df.withColumns({out: to_instant(src, types[src]) for out, src in mapping.items()})
+    utc = session_is_utc(df.sparkSession)
+    return df.withColumns({out: to_instant(src, types[src], utc) for out, src in mapping.items()})
 
 
 def _with_times(df: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -63,7 +64,12 @@ def rule_failures(df: DataFrame, rules: CleaningRules = CleaningRules()) -> dict
     `df` must already carry the parsed `pickup_datetime` and `dropoff_datetime`;
     a raw time that is null or unreadable fails `required_fields`.
     """
-    parsed = {rules.pickup: PICKUP, rules.dropoff: DROPOFF}
+    # A typed raw time converts to its instant without changing nulls or order, so
+    # the rules read it directly; text times are judged after parsing.
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    typed = types.get(rules.pickup) == types.get(rules.dropoff) and types.get(rules.pickup) in ("timestamp", "timestamp_ntz")
+    start, end = (rules.pickup, rules.dropoff) if typed else (PICKUP, DROPOFF)
+    parsed = {rules.pickup: start, rules.dropoff: end}
     required = F.lit(False)
     for name in rules.required:
         required = required | (F.col(parsed[name]).isNull() if name in parsed else _missing(df, name))
@@ -72,7 +78,7 @@ def rule_failures(df: DataFrame, rules: CleaningRules = CleaningRules()) -> dict
         "distance_range": _outside(df, "trip_distance", rules.distance),
         "amount_range": _outside(df, "total_amount", rules.amount),
         "passenger_range": _outside(df, "passenger_count", rules.passengers),
-        "time_order": ~F.coalesce(F.col(PICKUP) < F.col(DROPOFF), F.lit(False)),
+        "time_order": ~F.coalesce(F.col(start) < F.col(end), F.lit(False)),
     }
 
 

@@ -24,8 +24,9 @@ def lookup_join(
     is joined by shuffle. The columns of `df` keep their order, attributes follow.
     """
     attrs = [c for c in dim.columns if c != key]
+    # The row count of the dimension bounds its key count; check it before broadcasting.
+    small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     one_per_key = dim.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.min(a).alias(a) for a in attrs])
-    small = one_per_key.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     right = F.broadcast(one_per_key) if small else one_per_key
     joined = df.join(right, on=key, how="left")
     return joined.select(*[F.col(c) for c in df.columns], *[F.col(a) for a in attrs])

@@ -86,7 +86,7 @@ def _join(*parts: str) -> str:
 def enriched_from_tables(spark: SparkSession, folder: str, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
     """Clean and enrich the `trips` table of `folder` with its `payment_types`."""
     raw = read_table(spark, folder, "trips")
-    payments = read_table(spark, folder, "payment_types")
+    payments = read_table(spark, folder, "payment_types", balance=False)
     return enrich_trips(clean_trips(raw, settings.rules), payments, settings.bands)
 
 
@@ -182,7 +182,9 @@ def segment_trips(enriched: DataFrame, params: SegmentationParams = Segmentation
     but the refit uses `k`.
     """
     population = seg.clustering_population(enriched, params)
-    standardized = seg.standardize_features(seg.assemble_features(population))
+    # The scaled features feed six fits and their scores: checkpoint them once to
+    # the shared folder so every pass reads materialised rows and lineage stays short.
+    standardized = seg.standardize_features(seg.assemble_features(population)).checkpoint(eager=True)
     sweep = seg.kmeans_sweep(standardized, params)
     sweep_table = sweep.table
     best = seg.select_best_k(sweep_table, params.fallback_k)

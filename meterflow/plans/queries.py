@@ -41,7 +41,7 @@ def _trips(spark, folder):
 
 
 def _payments(spark, folder):
-    return read_table(spark, folder, "payment_types")
+    return read_table(spark, folder, "payment_types", balance=False)
 
 
 def _feed(spark, folder):

@@ -8,9 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.config import PAYMENT_LABELS
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def balance_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least `min_partitions` tasks (default: the cluster's
+    parallelism) when its source yields fewer splits, as a single large row
+    group or an unsplittable compressed file does. A scan that already has
+    enough splits, as any large dataset does, is returned unchanged, so this
+    never adds a shuffle at scale."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
     """The Parquet table `name` stored as `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return balance_partitions(df) if balance else df
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
