@@ -62,9 +62,14 @@ def fit_fare_forest(train: DataFrame, params: ForestParams = ForestParams()) ->
     return forest.fit(train.withColumn(VECTOR, array_to_vector("features")))
 
 
-def forest_description(model: RandomForestRegressionModel, train_count: int | None = None) -> DataFrame:
+def _session() -> SparkSession:
+    # The active session is per thread; jobs may run fits from worker threads.
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
+def forest_description(model: RandomForestRegressionModel) -> DataFrame:
     """One row per tree of a fitted forest: its index, depth and node count."""
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     rows = [(i, int(t.depth), int(t.numNodes)) for i, t in enumerate(model.trees)]
     return spark.createDataFrame(rows, "tree int, depth int, num_nodes int")
 
@@ -96,7 +101,7 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
 
 def feature_importance(model: RandomForestRegressionModel, names=REGRESSION_FEATURES) -> DataFrame:
     """(feature, importance): the forest's normalised impurity importances, in feature order."""
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     values = model.featureImportances.toArray()
     return spark.createDataFrame([(n, float(values[i])) for i, n in enumerate(names)], "feature string, importance double")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -150,26 +151,34 @@ class SweepResult:
     models: dict[int, KMeansModel]
 
 
-def kmeans_sweep(standardized: DataFrame, params: SegmentationParams = SegmentationParams()) -> SweepResult:
+def kmeans_sweep(
+    standardized: DataFrame, params: SegmentationParams = SegmentationParams(), parallelism: int = 5
+) -> SweepResult:
     """Fit k-means for each k and score each fit by silhouette and within-cluster
     error. The input is persisted across the fits; a k whose fit leaves one
     cluster is recorded with a null silhouette and the sweep goes on."""
     spark = standardized.sparkSession
     data = standardized.persist(StorageLevel.MEMORY_AND_DISK)
-    rows, models = [], {}
+
+    def fit_and_score(k: int):
+        model = fit_kmeans(data, k, params)
+        assigned = assign(model, data)
+        try:
+            score = silhouette_value(assigned)
+        except Exception:
+            score = None
+        wssse = cost_to_centres(assigned, [list(c) for c in model.clusterCenters()])
+        return int(k), score, wssse, model
+
+    # The fits are independent: submit them as concurrent Spark jobs. Each fit is
+    # seeded, so the result does not depend on the order in which they finish.
     try:
-        for k in params.ks:
-            model = fit_kmeans(data, k, params)
-            assigned = assign(model, data)
-            try:
-                score = silhouette_value(assigned)
-            except Exception:
-                score = None
-            wssse = cost_to_centres(assigned, [list(c) for c in model.clusterCenters()])
-            rows.append((int(k), score, wssse))
-            models[int(k)] = model
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(params.ks)))) as pool:
+            results = list(pool.map(fit_and_score, params.ks))
     finally:
         data.unpersist()
+    rows = [r[:3] for r in results]
+    models = {r[0]: r[3] for r in results}
     table = spark.createDataFrame(rows, "k int, silhouette double, wssse double").orderBy("k")
     return SweepResult(table, models)
 

@@ -222,3 +222,71 @@ def sql_over_trips(spark: SparkSession, enriched: DataFrame, sql: str, name: str
     name) and run `sql` against it."""
     enriched.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+# ---------------------------------------------------------------- one-scan summary
+
+SUMMARY_KEYS = ("payment_description", "pickup_date", "pickup_hour", "trip_type", "time_of_day", "day_type", "plausible")
+SUMMARY_MEASURES = {"fare": "total_amount", "dist": "trip_distance", "dur": "trip_duration_min", "speed": "avg_speed_mph"}
+
+
+def report_summary(enriched: DataFrame, low: float = 0.0, high: float = 100.0) -> DataFrame:
+    """Counts and exact cent sums per (payment label, date, hour, band, part of day,
+    day type, plausible speed): everything the seven reports need.
+
+    Its size is bounded by the calendar and the label sets (dates x 24 x 7 x 3 x
+    2), not by the number of trips, so one scan of the trips feeds all seven
+    reports.
+    """
+    from meterflow.functions.rounding import to_units
+
+    s = F.col("avg_speed_mph")
+    with_flag = enriched.withColumn("plausible", (s > low) & (s < high))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for short, col in SUMMARY_MEASURES.items():
+        aggs += [F.sum(to_units(col)).alias(f"{short}_units"), F.count(to_units(col)).alias(f"{short}_n")]
+    return with_flag.groupBy(*SUMMARY_KEYS).agg(*aggs)
+
+
+def _from_summary(summary: DataFrame, keys, measures: dict[str, tuple[str, str]], where=None) -> DataFrame:
+    """Aggregate the summary to `keys`; measures map an output name to (kind, measure)."""
+    from meterflow.functions.rounding import mean_from_units
+
+    src = summary if where is None else summary.where(where)
+    sums = [F.sum("n").alias("trip_count")]
+    for short in SUMMARY_MEASURES:
+        sums += [F.sum(f"{short}_units").alias(f"{short}_units"), F.sum(f"{short}_n").alias(f"{short}_n")]
+    grouped = src.groupBy(*keys).agg(*sums)
+    cols = [F.col(k) for k in keys] + [F.col("trip_count")]
+    for name, (kind, short) in measures.items():
+        if kind == "sum":
+            cols.append((F.col(f"{short}_units") / 100.0).alias(name))
+        else:
+            cols.append(mean_from_units(F.col(f"{short}_units"), F.col(f"{short}_n")).alias(name))
+    return grouped.select(*cols)
+
+
+def reports_from_summary(summary: DataFrame, n_days: int = 10) -> dict[str, DataFrame]:
+    """The seven reports, equal to running each over the trips, derived from `report_summary`."""
+    a1 = _from_summary(summary, ["payment_description"], {
+        "total_revenue": ("sum", "fare"), "avg_fare": ("mean", "fare"), "avg_distance": ("mean", "dist")})
+    a2 = _from_summary(summary, ["pickup_hour"], {
+        "avg_distance": ("mean", "dist"), "avg_fare": ("mean", "fare"), "avg_duration_min": ("mean", "dur")})
+    a3 = _from_summary(summary, ["trip_type"], {"avg_fare": ("mean", "fare"), "avg_distance": ("mean", "dist")})
+    a4 = _from_summary(summary, ["time_of_day"], {
+        "total_revenue": ("sum", "fare"), "avg_fare": ("mean", "fare"), "avg_duration": ("mean", "dur")})
+    a5 = _from_summary(summary, ["pickup_date"], {"daily_revenue": ("sum", "fare"), "avg_fare": ("mean", "fare")})
+    a6 = _from_summary(summary, ["pickup_hour"], {"avg_speed": ("mean", "speed")}, where=F.col("plausible"))
+    a7 = _from_summary(summary, ["day_type"], {
+        "avg_fare": ("mean", "fare"), "avg_distance": ("mean", "dist"), "avg_duration": ("mean", "dur")})
+    return {
+        "revenue_by_payment": a1.orderBy(F.desc("total_revenue"), F.asc_nulls_last("payment_description")),
+        "hourly_demand": a2.orderBy("pickup_hour"),
+        "trip_type_distribution": share_of_total(a3)
+        .select("trip_type", "trip_count", "percentage", "avg_fare", "avg_distance")
+        .orderBy(F.desc("trip_count"), F.asc("trip_type")),
+        "revenue_by_time_of_day": a4.orderBy(daypart_order()),
+        "busiest_days": a5.orderBy(F.desc("trip_count"), F.asc("pickup_date")).limit(n_days),
+        "speed_by_hour": a6.select("pickup_hour", "avg_speed", "trip_count").orderBy("pickup_hour"),
+        "weekday_vs_weekend": a7.orderBy(F.desc("trip_count"), F.asc("day_type")),
+    }

@@ -8,6 +8,7 @@ cluster's shared checkpoint folder to fix a random draw and cut lineage.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,12 +129,15 @@ def stored_dataset_reports(spark: SparkSession, store_path: str, out_dir: str,
     Returns the folder of each saved result.
     """
     stored = read_store(spark, store_path)
-    saved = {}
-    for name, df in seven_reports(stored, settings).items():
-        path = _join(out_dir, REPORT_RESULTS[name][0])
-        write_result_csv(df, path)
-        saved[name] = path
-    return saved
+    lo, hi = settings.plausible_speed
+    # One scan of the store builds a summary bounded by the calendar; it is
+    # checkpointed and the seven reports are derived from it, written concurrently.
+    summary = rep.report_summary(stored, lo, hi).checkpoint(eager=True)
+    results = rep.reports_from_summary(summary, settings.busiest_days)
+    paths = {name: _join(out_dir, REPORT_RESULTS[name][0]) for name in results}
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        list(pool.map(lambda name: write_result_csv(results[name], paths[name]), results))
+    return paths
 
 
 def load_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
@@ -241,10 +245,19 @@ def fare_model_job(enriched: DataFrame, out_dir: str, settings: PipelineSettings
 
     Returns one row: train_count, test_count, rmse, mae, r2.
     """
-    spark = enriched.sparkSession
-    fitted = train_fare_model(enriched, settings.forest)
     if segmentation is None:
-        segmentation = segment_trips(enriched, settings.segmentation)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            seg_future = pool.submit(segment_trips, enriched, settings.segmentation)
+            fitted = train_fare_model(enriched, settings.forest)
+            segmentation = seg_future.result()
+    else:
+        fitted = train_fare_model(enriched, settings.forest)
+    return write_fare_outputs(fitted, segmentation, out_dir)
+
+
+def write_fare_outputs(fitted: FareModel, segmentation: Segmentation, out_dir: str) -> DataFrame:
+    """Save the importances and the model summary; return counts and scores as one row."""
+    spark = fitted.split.sparkSession
     metrics = fitted.metrics.checkpoint(eager=True)
     write_result_csv(fitted.importance, _join(out_dir, "results_feature_importance"))
     write_result_csv(fm.model_summary(spark, segmentation.best, metrics), _join(out_dir, ML_SUMMARY_RESULT[0]))
@@ -272,8 +285,13 @@ def trip_etl_job(
     stored = ingest(raw, payments, store_path, _join(out_dir, CLEANING_REPORT_RESULT[0]), settings)
     stored_dataset_reports(spark, store_path, out_dir, settings)
     if with_models:
-        segmentation = trip_segmentation_job(stored, out_dir, settings.segmentation)
-        fare_model_job(stored, out_dir, settings, segmentation)
+        # The two models are independent Spark jobs; run them side by side and
+        # write the summary once both are done.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            seg_future = pool.submit(trip_segmentation_job, stored, out_dir, settings.segmentation)
+            fare_future = pool.submit(train_fare_model, stored, settings.forest)
+            segmentation, fitted = seg_future.result(), fare_future.result()
+        write_fare_outputs(fitted, segmentation, out_dir)
     return stored
 
 

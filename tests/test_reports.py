@@ -65,3 +65,12 @@ def test_sql_over_trips_replaces_the_view(spark, small):
     first = rep.sql_over_trips(spark, enriched.limit(3), "SELECT count(*) FROM taxi_trips").first()[0]
     second = rep.sql_over_trips(spark, enriched, "SELECT count(*) FROM taxi_trips").first()[0]
     assert first == 3 and second == enriched.count()
+
+
+def test_reports_from_one_summary_equal_direct_reports(spark, root):
+    for folder in ("sf0.001", "odd"):
+        enriched = jobs.enriched_from_tables(spark, f"{root}/{folder}")
+        derived = rep.reports_from_summary(rep.report_summary(enriched))
+        for name, direct in jobs.seven_reports(enriched).items():
+            assert derived[name].columns == direct.columns, name
+            assert derived[name].collect() == direct.collect(), (folder, name)
