@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterflow.config import TRIP_FIELDS, ForestParams, PipelineSettings, SegmentationParams
 from meterflow.functions.timecols import instant_to_wall_clock
@@ -374,12 +375,14 @@ def merge_feed_into_store(
     )
     keys = list(TRIP_FIELDS)
     firsts = first_landed(wall.select("feed_file", "received_at", *keys, "pickup_datetime", "dropoff_datetime"), keys)
-    candidates = enrich_trips(firsts, payments, settings.bands)
+    # Materialise the candidates once: they are read to list their dates and again
+    # to be compared and appended.
+    candidates = enrich_trips(firsts, payments, settings.bands).checkpoint(eager=True)
 
-    stored = read_store(spark, store_path, merge_schema=True)
     # The distinct pickup dates of the feed are bounded by the calendar, not by the
     # data; naming them lets Spark prune the stored folders to just those dates.
     dates = [r[0] for r in candidates.select("pickup_date").distinct().collect()]
+    stored = read_store(spark, store_path)
     stored_keys = stored.where(F.col("pickup_date").isin(dates)).select("pickup_date", *keys).distinct()
     cond = [candidates["pickup_date"] == stored_keys["pickup_date"]] + [
         candidates[k].eqNullSafe(stored_keys[k]) for k in keys
@@ -391,10 +394,18 @@ def merge_feed_into_store(
 
 def read_merged_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The store after merges: landing columns first, null for rows that came from
-    the stored month."""
-    stored = read_store(spark, store_path, merge_schema=True)
-    for c, t in (("feed_file", "string"), ("received_at", "timestamp_ntz")):
-        if c not in stored.columns:
-            stored = stored.withColumn(c, F.lit(None).cast(t))
+    the stored month.
+
+    The schema is taken from the data files plus the two landing columns, so no
+    pass over every file footer is needed; files written before any merge read
+    the landing columns as null.
+    """
+    schema = spark.read.parquet(store_path).schema
+    names = set(schema.fieldNames())
+    for name, dtype in (("feed_file", T.StringType()), ("received_at", T.TimestampNTZType())):
+        if name not in names:
+            schema = schema.add(name, dtype)
+    stored = spark.read.schema(schema).parquet(store_path)
+    stored = stored.withColumn("pickup_date", F.col("pickup_date").cast("date"))
     rest = [c for c in stored.columns if c not in ("feed_file", "received_at")]
     return place_date_column(stored.select("feed_file", "received_at", *rest))
