@@ -35,12 +35,21 @@ def assemble_regression_features(population: DataFrame) -> DataFrame:
     return assemble_features(population, REGRESSION_FEATURES, keep=False).select("features", LABEL)
 
 
-def train_test_split(assembled: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
-    """Tag each row 'train' or 'test' independently at random with the given weights
-    and seed. The draw depends on the input's partitioning, so callers that use
-    both parts should checkpoint the tagged rows first (see `fare_model_job`)."""
+def train_test_split(assembled: DataFrame, params: ForestParams = ForestParams(), mode: str = "random") -> DataFrame:
+    """Tag each row 'train' or 'test' with the given weights and seed.
+
+    ``mode="random"`` draws each row independently; the draw depends on the
+    input's partitioning, so callers that use both parts should checkpoint the
+    tagged rows first (see `split_for_training`). ``mode="hash"`` derives the draw
+    from a seeded hash of the row's values instead: the same on any partitioning,
+    but identical rows always land on the same side.
+    """
     total = params.train_weight + params.test_weight
-    draw = F.rand(params.split_seed)
+    if mode == "hash":
+        bucket = F.pmod(F.xxhash64(F.lit(params.split_seed), *[F.col(c) for c in assembled.columns]), F.lit(1_000_000))
+        draw = bucket / 1_000_000.0
+    else:
+        draw = F.rand(params.split_seed)
     return assembled.withColumn(
         "split", F.when(draw < params.train_weight / total, F.lit("train")).otherwise(F.lit("test"))
     )

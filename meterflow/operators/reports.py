@@ -17,6 +17,27 @@ from meterflow.functions.rounding import exact_mean, exact_sum, half_up_ratio
 from meterflow.operators.enrich import filter_plausible_speed
 
 
+def sort_by(df: DataFrame, column: str, descending: bool = False, tie_break: str | None = None) -> DataFrame:
+    """Global sort by a measure (descending) or a key (ascending); ties by `tie_break`
+    ascending with nulls last, so the order is repeatable."""
+    first = F.desc(column) if descending else F.asc(column)
+    return df.orderBy(first, F.asc_nulls_last(tie_break)) if tie_break else df.orderBy(first)
+
+
+def sort_by_category(df: DataFrame, column: str, order) -> DataFrame:
+    """Sort labels in the given order; a label not listed sorts first."""
+    return df.orderBy(F.array_position(F.array(*[F.lit(v) for v in order]), F.col(column)))
+
+
+def top_k(df: DataFrame, measure: str, k: int, tie_break: str) -> DataFrame:
+    """The k rows with the largest `measure`, ties to the smaller `tie_break`.
+
+    An ordered limit plans as a top-k per task and a final merge of k rows each
+    (TakeOrderedAndProject), never as a full sort.
+    """
+    return df.orderBy(F.desc(measure), F.asc_nulls_last(tie_break)).limit(k)
+
+
 def _count():
     return F.count(F.lit(1)).alias("trip_count")
 

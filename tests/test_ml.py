@@ -124,3 +124,10 @@ def test_forest_beats_the_mean_and_metrics_match_mllib(spark):
     assert [r["feature"] for r in imp][0] == "trip_distance"
     assert math.isclose(sum(r["importance"] for r in imp), 1.0, abs_tol=1e-9)
     assert max(imp, key=lambda r: r["importance"])["feature"] == "trip_distance"
+
+
+def test_hash_split_ignores_partitioning(spark, small):
+    assembled = fm.assemble_regression_features(fm.regression_population(jobs.enriched_from_tables(spark, small)))
+    a = fm.train_test_split(assembled.repartition(3), mode="hash").groupBy("split").count().collect()
+    b = fm.train_test_split(assembled.repartition(7), mode="hash").groupBy("split").count().collect()
+    assert sorted(a) == sorted(b)

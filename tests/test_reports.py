@@ -74,3 +74,12 @@ def test_reports_from_one_summary_equal_direct_reports(spark, root):
         for name, direct in jobs.seven_reports(enriched).items():
             assert derived[name].columns == direct.columns, name
             assert derived[name].collect() == direct.collect(), (folder, name)
+
+
+def test_sort_and_top_k_helpers(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 2), (None, 2), ("c", 1)], "k string, n long")
+    assert [r["k"] for r in rep.sort_by(df, "n", True, "k").collect()] == ["a", "b", None, "c"]
+    assert [r["k"] for r in rep.top_k(df, "n", 2, "k").collect()] == ["a", "b"]
+    labels = spark.createDataFrame([("Night",), ("Morning",), ("Evening",)], "time_of_day string")
+    got = [r[0] for r in rep.sort_by_category(labels, "time_of_day", ["Morning", "Afternoon", "Evening", "Night"]).collect()]
+    assert got == ["Morning", "Evening", "Night"]
