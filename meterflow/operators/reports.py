@@ -202,6 +202,25 @@ def hourly_demand_by_day_type(enriched: DataFrame) -> DataFrame:
     )
 
 
+def zone_demand(enriched: DataFrame) -> DataFrame:
+    """Trips, revenue, mean fare and mean distance per pickup zone, busiest first.
+
+    Pickup zones are skewed (one airport-side zone can hold a tenth of all trips);
+    the partial aggregate collapses each zone inside every task before the
+    shuffle, so the hot zone moves one row per task, not its trips.
+    """
+    return (
+        enriched.groupBy("PULocationID")
+        .agg(
+            _count(),
+            exact_sum("total_amount").alias("total_revenue"),
+            exact_mean("total_amount").alias("avg_fare"),
+            exact_mean("trip_distance").alias("avg_distance"),
+        )
+        .orderBy(F.desc("trip_count"), F.asc("PULocationID"))
+    )
+
+
 def approx_fare_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile fare per distance band.
 

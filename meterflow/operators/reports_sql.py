@@ -80,3 +80,9 @@ DATE_RANGE_DAILY_SUMMARY_SQL = (
     _E + f"SELECT pickup_date, count(*) AS trip_count, {exact_sum('total_amount')} AS daily_revenue FROM e "
     "WHERE pickup_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-07' GROUP BY pickup_date ORDER BY pickup_date"
 )
+
+ZONE_DEMAND_SQL = (
+    _E + f"SELECT PULocationID, count(*) AS trip_count, {exact_sum('total_amount')} AS total_revenue, "
+    f"{exact_mean('total_amount')} AS avg_fare, {exact_mean('trip_distance')} AS avg_distance FROM e "
+    "GROUP BY PULocationID ORDER BY trip_count DESC, PULocationID"
+)

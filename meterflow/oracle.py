@@ -53,6 +53,7 @@ def oracle_queries() -> dict[str, str]:
         "weekday_vs_weekend": rp.WEEKDAY_VS_WEEKEND_SQL,
         "hourly_demand_by_day_type": rp.HOURLY_DEMAND_BY_DAY_TYPE_SQL,
         "daily_trip_summary": rp.DAILY_TRIP_SUMMARY_SQL,
+        "zone_demand": rp.ZONE_DEMAND_SQL,
         "trip_type_share": rp.TRIP_TYPE_SHARE_SQL,
         "rush_hour_speed": rp.RUSH_HOUR_SPEED_SQL,
         "scan_date_range": rp.SCAN_DATE_RANGE_SQL,

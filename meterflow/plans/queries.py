@@ -202,6 +202,10 @@ def daily_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rep.daily_trip_summary(_enriched(spark, folder))
 
 
+def zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.zone_demand(_enriched(spark, folder))
+
+
 def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return rep.approx_fare_quantiles(_enriched(spark, folder))
 
