@@ -165,6 +165,19 @@ def cleaning_report(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> D
     )
 
 
+def report_from_counts(spark, raw_count: int, clean_count: int) -> DataFrame:
+    """The cleaning report for known raw and kept row counts (for example the
+    counts of the raw files and of the stored result, which Parquet answers from
+    file footers without reading rows)."""
+    counts = spark.createDataFrame([(raw_count, clean_count)], "raw_count bigint, clean_count bigint")
+    return counts.select(
+        "raw_count",
+        "clean_count",
+        (F.col("raw_count") - F.col("clean_count")).alias("removed_count"),
+        half_up_ratio(F.col("raw_count") - F.col("clean_count"), "raw_count", factor=100, scale=1).alias("removed_pct"),
+    )
+
+
 def validation_report(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Five rows (rule, failed_count): how many raw rows fail each rule; a row may
     fail several. One aggregate pass, then an unpivot of its single row."""

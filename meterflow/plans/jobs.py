@@ -26,13 +26,20 @@ from meterflow.operators.charts import (
     rush_hour_speed,
     trip_type_share,
 )
-from meterflow.operators.cleaning import clean_trips, cleaning_report, quarantine_rejected, rule_failures, first_failed_rule, parse_timestamps
+from meterflow.operators.cleaning import (
+    clean_trips,
+    first_failed_rule,
+    parse_timestamps,
+    quarantine_rejected,
+    report_from_counts,
+    rule_failures,
+)
 from meterflow.operators.dedupe import first_landed
 from meterflow.operators.enrich import enrich_trips
 from meterflow.sources.feed import TRIP_FIELD_TYPES, scan_csv_feed
 from meterflow.sources.results import read_result_csv, write_result_csv
 from meterflow.sources.store import append_to_store, place_date_column, read_store, write_partitioned_by_date
-from meterflow.sources.tables import payment_dimension, read_table, scan_auto_source
+from meterflow.sources.tables import balance_partitions, payment_dimension, read_table, scan_auto_source
 
 log = logging.getLogger(__name__)
 
@@ -95,15 +102,20 @@ def enriched_from_tables(spark: SparkSession, folder: str, settings: PipelineSet
 def ingest(raw: DataFrame, payments: DataFrame, store_path: str, report_path: str | None = None,
            settings: PipelineSettings = PipelineSettings()) -> DataFrame:
     """Clean and enrich `raw`, replace the date-partitioned store with it, report
-    raw, kept and removed counts, and return the stored rows read back."""
-    report = cleaning_report(raw, settings.rules)
-    if report_path is not None:
-        write_result_csv(report, report_path)
-    counts = report.first()
-    log.info("cleaning: raw=%s kept=%s removed=%s (%s%%)", *counts)
+    raw, kept and removed counts, and return the stored rows read back.
+
+    The kept count is the stored dataset's row count, so the report costs no
+    extra pass over the raw rows beyond counting them (footer-only for Parquet).
+    """
+    spark = raw.sparkSession
     enriched = enrich_trips(clean_trips(raw, settings.rules), payments, settings.bands)
     write_partitioned_by_date(enriched, store_path)
-    return read_store(raw.sparkSession, store_path)
+    stored = read_store(spark, store_path)
+    report = report_from_counts(spark, raw.count(), stored.count())
+    if report_path is not None:
+        write_result_csv(report, report_path)
+    log.info("cleaning: raw=%s kept=%s removed=%s (%s%%)", *report.first())
+    return stored
 
 
 # ---------------------------------------------------------------- reports
@@ -280,7 +292,7 @@ def trip_etl_job(
     """Load, clean, enrich and store trips by date, save the seven reports, segment
     trips and train the fare model, replacing every output. Returns the stored
     dataset read back."""
-    raw = scan_auto_source(spark, trips_parquet, trips_csv)
+    raw = balance_partitions(scan_auto_source(spark, trips_parquet, trips_csv))
     payments = spark.read.parquet(payment_types) if payment_types else payment_dimension(spark)
     store_path = _join(out_dir, STORE)
     stored = ingest(raw, payments, store_path, _join(out_dir, CLEANING_REPORT_RESULT[0]), settings)

@@ -67,3 +67,10 @@ def test_quarantine_and_clean_partition_the_rows(spark, small):
 
 def test_repeated_rows_stay_repeated(spark):
     assert cl.clean_trips(trips_df(spark, [trip(), trip()])).count() == 2
+
+
+def test_report_from_counts_equals_one_pass_report(spark, small):
+    raw = spark.read.parquet(f"{small}/trips.parquet")
+    direct = cl.cleaning_report(raw).first()
+    derived = cl.report_from_counts(spark, raw.count(), cl.clean_trips(raw).count()).first()
+    assert tuple(direct) == tuple(derived)
