@@ -62,20 +62,28 @@ def to_instant(c: Column | str, data_type: str, utc_session: bool = False) -> Co
     if data_type == "timestamp":
         return _col(c)
     if data_type == "string":
-        return parse_wall_clock_text(c)
+        return parse_wall_clock_text(c, utc_session)
     raise TypeError(f"cannot read a time from a {data_type} column")
 
 
-def parse_wall_clock_text(c: Column | str) -> Column:
+def parse_wall_clock_text(c: Column | str, utc_session: bool = False) -> Column:
     """Text in one of the accepted forms as a UTC instant; anything else is null.
 
     Surrounding white space is ignored; impossible dates such as 31 April give
-    null rather than an error.
+    null rather than an error. In a UTC session a text that has the right shape
+    is parsed once with Spark's timestamp parser; otherwise the fields are
+    extracted and assembled with an explicit UTC zone.
     """
     s = F.trim(_col(c))
+    if utc_session:
+        return F.when(
+            s.rlike(WALL_CLOCK_PATTERN),
+            F.try_to_timestamp(F.translate(s, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")),
+        )
     part = [F.regexp_extract(s, WALL_CLOCK_PATTERN, i).cast("int") for i in range(1, 7)]
+    # make_timestamp would carry a second of 60 into the next minute; it is not a valid time.
     return F.when(
-        s.rlike(WALL_CLOCK_PATTERN),
+        s.rlike(WALL_CLOCK_PATTERN) & (part[5] < 60),
         F.try_make_timestamp(*part, timezone=F.lit("UTC")),
     )
 

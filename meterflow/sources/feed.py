@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from meterflow.config import TRIP_FIELDS
 from meterflow.functions.parsing import parse_double, parse_long
-from meterflow.functions.timecols import parse_wall_clock_text
+from meterflow.functions.timecols import parse_wall_clock_text, session_is_utc
 
 # Type of each trip field, by lower-case name.
 TRIP_FIELD_TYPES: dict[str, str] = {
@@ -48,10 +48,10 @@ FEED_TEXT_SCHEMA = T.StructType(
 )
 
 
-def typed_field(name: str, text) -> "F.Column":
+def typed_field(name: str, text, utc_session: bool = False) -> "F.Column":
     kind = TRIP_FIELD_TYPES[name.lower()]
     if kind == "time":
-        return parse_wall_clock_text(text)
+        return parse_wall_clock_text(text, utc_session)
     if kind == "long":
         return parse_long(text)
     if kind == "double":
@@ -66,10 +66,11 @@ def scan_csv_feed(feed: DataFrame) -> DataFrame:
     that wall clock in UTC; other forms become null. The flag stays as written.
     Columns that are not trip fields pass through unchanged.
     """
+    utc = session_is_utc(feed.sparkSession)
     cols = []
     for name in feed.columns:
         if name.lower() in TRIP_FIELD_TYPES:
-            cols.append(typed_field(name, F.col(name)).alias(name))
+            cols.append(typed_field(name, F.col(name), utc).alias(name))
         else:
             cols.append(F.col(name))
     return feed.select(*cols)

@@ -66,3 +66,15 @@ def test_parse_numbers(spark):
     assert got[4:10] == [None] * 6 and got[10:] == [1000.0, 0.5]
     longs = [r[0] for r in df.select(parse_long("s")).collect()]
     assert longs[0] == 1 and longs[1:] == [None] * 11
+
+
+def test_text_times_parse_alike_in_any_session_zone(spark):
+    texts = ["2024-03-10 02:30:00", "2024-03-10T02:30:00", " 2024-04-05 13:02:03 ", "2024-04-31 10:00:00",
+             "2024-02-29 23:59:59", "2023-02-29 00:00:00", "2024-04-05 24:00:00", "2024-04-05 13:60:00",
+             "2024-04-05 13:02:60", "0000-00-00 00:00:00", "+2024-04-05 13:02:03", "2024-4-5 13:02:03"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    fast = [r[0] for r in df.select(F.unix_micros(parse_wall_clock_text("s", utc_session=True))).collect()]
+    exact = [r[0] for r in df.select(F.unix_micros(parse_wall_clock_text("s", utc_session=False))).collect()]
+    assert fast == exact
+    assert fast[0] == fast[1] == 1710037800000000 and fast[4] is not None
+    assert fast[3] is None and fast[5:] == [None] * 7
