@@ -1,4 +1,5 @@
-"""Run the end-to-end trip job: ``spark-submit -m meterflow`` or ``python -m meterflow``.
+"""Run the end-to-end trip job: ``python -m meterflow``, or ``spark-submit --py-files
+meterflow.zip meterflow/__main__.py`` on a cluster.
 
 With no arguments it reads ``data/raw/trips.parquet`` (or ``data/raw/trips.csv``
 when the Parquet file is absent) and writes everything under ``data/processed``.
@@ -15,7 +16,7 @@ from meterflow.config import Bands, CleaningRules, PipelineSettings
 from meterflow.plans.jobs import trip_etl_job
 
 
-def main(argv: list[str] | None = None) -> None:
+def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="meterflow", description=__doc__)
     p.add_argument("--trips-parquet", default="data/raw/trips.parquet")
     p.add_argument("--trips-csv", default="data/raw/trips.csv")
@@ -26,10 +27,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--max-passengers", type=float, default=9.0)
     p.add_argument("--busiest-days", type=int, default=10)
     p.add_argument("--no-models", action="store_true", help="skip segmentation and the fare model")
-    args = p.parse_args(argv)
+    return p.parse_args(argv)
 
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
-    spark = SparkSession.builder.appName("meterflow-trip-etl").getOrCreate()
+
+def run(spark: SparkSession, argv: list[str] | None = None) -> int:
+    """Run the job in an existing session; returns the number of stored trips."""
+    args = parse_args(argv)
     if spark.sparkContext.getCheckpointDir() is None and spark.conf.get("spark.checkpoint.dir", None) is None:
         spark.sparkContext.setCheckpointDir(f"{args.out.rstrip('/')}/_checkpoints")
     settings = PipelineSettings(
@@ -41,8 +44,18 @@ def main(argv: list[str] | None = None) -> None:
     )
     stored = trip_etl_job(spark, args.trips_parquet, args.trips_csv, args.out, args.payment_types, settings,
                           with_models=not args.no_models)
-    logging.getLogger("meterflow").info("stored %d enriched trips under %s", stored.count(), args.out)
-    spark.stop()
+    count = stored.count()
+    logging.getLogger("meterflow").info("stored %d enriched trips under %s", count, args.out)
+    return count
+
+
+def main(argv: list[str] | None = None) -> None:
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    spark = SparkSession.builder.appName("meterflow-trip-etl").getOrCreate()
+    try:
+        run(spark, argv)
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":
