@@ -311,10 +311,6 @@ def trip_etl_job(
 # ---------------------------------------------------------------- the text feed
 
 
-def typed_feed(feed_text: DataFrame) -> DataFrame:
-    return scan_csv_feed(feed_text)
-
-
 def clean_feed(feed_text: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
     """Typed and cleaned feed rows; unreadable required fields count as missing."""
     return clean_trips(scan_csv_feed(feed_text), settings.rules)

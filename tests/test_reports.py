@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from meterflow.operators import cleaning as cl
 from meterflow.operators import enrich as en
 from meterflow.operators import reports as rep
