@@ -39,6 +39,7 @@ from meterflow.operators.enrich import enrich_trips
 from meterflow.sources.feed import TRIP_FIELD_TYPES, scan_csv_feed
 from meterflow.sources.results import read_result_csv, write_result_csv
 from meterflow.sources.store import append_to_store, place_date_column, read_store, write_partitioned_by_date
+from meterflow.workspace import materialize
 from meterflow.sources.tables import balance_partitions, payment_dimension, read_table, scan_auto_source
 
 log = logging.getLogger(__name__)
@@ -145,7 +146,7 @@ def stored_dataset_reports(spark: SparkSession, store_path: str, out_dir: str,
     lo, hi = settings.plausible_speed
     # One scan of the store builds a summary bounded by the calendar; it is
     # checkpointed and the seven reports are derived from it, written concurrently.
-    summary = rep.report_summary(stored, lo, hi).checkpoint(eager=True)
+    summary = materialize(rep.report_summary(stored, lo, hi))
     results = rep.reports_from_summary(summary, settings.busiest_days)
     paths = {name: _join(out_dir, REPORT_RESULTS[name][0]) for name in results}
     with ThreadPoolExecutor(max_workers=len(results)) as pool:
@@ -201,7 +202,7 @@ def segment_trips(enriched: DataFrame, params: SegmentationParams = Segmentation
     population = seg.clustering_population(enriched, params)
     # The scaled features feed six fits and their scores: checkpoint them once to
     # the shared folder so every pass reads materialised rows and lineage stays short.
-    standardized = seg.standardize_features(seg.assemble_features(population)).checkpoint(eager=True)
+    standardized = materialize(seg.standardize_features(seg.assemble_features(population)))
     sweep = seg.kmeans_sweep(standardized, params)
     sweep_table = sweep.table
     best = seg.select_best_k(sweep_table, params.fallback_k)
@@ -239,7 +240,7 @@ def split_for_training(enriched: DataFrame, params: ForestParams = ForestParams(
     the random draw is fixed: both parts read the same tagged rows, even if an
     executor is lost and its partitions are recomputed."""
     assembled = fm.assemble_regression_features(fm.regression_population(enriched, params))
-    return fm.train_test_split(assembled, params).checkpoint(eager=True)
+    return materialize(fm.train_test_split(assembled, params))
 
 
 def train_fare_model(enriched: DataFrame, params: ForestParams = ForestParams()) -> FareModel:
@@ -271,10 +272,14 @@ def fare_model_job(enriched: DataFrame, out_dir: str, settings: PipelineSettings
 def write_fare_outputs(fitted: FareModel, segmentation: Segmentation, out_dir: str) -> DataFrame:
     """Save the importances and the model summary; return counts and scores as one row."""
     spark = fitted.split.sparkSession
-    metrics = fitted.metrics.checkpoint(eager=True)
+    metrics = materialize(fitted.metrics)
     write_result_csv(fitted.importance, _join(out_dir, "results_feature_importance"))
     write_result_csv(fm.model_summary(spark, segmentation.best, metrics), _join(out_dir, ML_SUMMARY_RESULT[0]))
-    return fitted.counts.crossJoin(metrics.select("rmse", "mae", "r2"))
+    counts, scores = fitted.counts.first(), metrics.first()
+    return spark.createDataFrame(
+        [(counts["train_count"], counts["test_count"], scores["rmse"], scores["mae"], scores["r2"])],
+        "train_count bigint, test_count bigint, rmse double, mae double, r2 double",
+    )
 
 
 # ---------------------------------------------------------------- end to end
@@ -385,7 +390,7 @@ def merge_feed_into_store(
     firsts = first_landed(wall.select("feed_file", "received_at", *keys, "pickup_datetime", "dropoff_datetime"), keys)
     # Materialise the candidates once: they are read to list their dates and again
     # to be compared and appended.
-    candidates = enrich_trips(firsts, payments, settings.bands).checkpoint(eager=True)
+    candidates = materialize(enrich_trips(firsts, payments, settings.bands))
 
     # The distinct pickup dates of the feed are bounded by the calendar, not by the
     # data; naming them lets Spark prune the stored folders to just those dates.

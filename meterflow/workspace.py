@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,6 +28,16 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint `df` eagerly into the shared checkpoint folder and return it.
+
+    The rows are written once; every later use reads them back instead of
+    recomputing the lineage, and a lost executor costs only re-reading.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """A stable output folder for `job`, distinct per input folder `source`."""
     parts = [shared_dir(spark), "meterflow", job]

@@ -81,3 +81,18 @@ def test_sort_and_top_k_helpers(spark):
     labels = spark.createDataFrame([("Night",), ("Morning",), ("Evening",)], "time_of_day string")
     got = [r[0] for r in rep.sort_by_category(labels, "time_of_day", ["Morning", "Afternoon", "Evening", "Night"]).collect()]
     assert got == ["Morning", "Evening", "Night"]
+
+
+def test_segment_chart_series_labels(spark):
+    from meterflow.operators.charts import cluster_profile_series
+
+    profile = spark.createDataFrame(
+        [(0, 10, 1.25, 12.35, 1234.56, 5.0, 20.04, 1.5)],
+        "cluster int, size bigint, avg_distance_mi double, avg_duration_min double, avg_fare double, "
+        "avg_fare_per_mi double, avg_speed_mph double, avg_passengers double",
+    )
+    got = {r["measure"]: (r["key"], r["value"], r["label"]) for r in cluster_profile_series(profile).collect()}
+    assert got["avg_distance_mi"] == ("0", 1.25, "1.3")
+    assert got["avg_duration_min"] == ("0", 12.35, "12.4")
+    assert got["avg_fare"] == ("0", 1234.56, "1234.6")
+    assert got["avg_speed_mph"][2] == "20.0" and len(got) == 6
