@@ -57,3 +57,22 @@ def test_stream_restart_loses_and_repeats_nothing(spark, small, scratch):
     cols = [c for c in batch.columns]
     assert stored.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert demand.agg(F.sum("trip_count")).first()[0] == batch.count()
+
+
+def test_landed_csv_files_read_like_the_feed_table(spark, root, scratch):
+    from meterflow.sources.feed import read_landed_csv, scan_csv_feed
+
+    feed = read_table(spark, f"{root}/odd", "trip_feed", balance=False)
+    text_cols = [c for c in feed.columns if c not in ("feed_file", "received_at")]
+    landing = f"{scratch}/landing_csv"
+    # The writer must keep padding as delivered; Spark's CSV writer trims it by default.
+    (feed.select(*text_cols).repartition(3).write.option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(landing))
+    batch = scan_csv_feed(read_landed_csv(spark, landing)).drop("feed_file", "received_at")
+    expected = scan_csv_feed(feed).drop("feed_file", "received_at")
+    assert batch.count() == feed.count()
+    assert batch.exceptAll(expected).count() == 0 and expected.exceptAll(batch).count() == 0
+    stream = feed_stream(spark, landing, "*.csv", fmt="csv")
+    stored = stream_feed_to_store(stream, read_table(spark, f"{root}/odd", "payment_types", balance=False),
+                                  f"{scratch}/csv_store", f"{scratch}/csv_ckpt")
+    assert stored.where(F.col("feed_file").endswith(".csv")).count() == stored.count() > 0
