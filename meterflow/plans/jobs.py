@@ -39,8 +39,8 @@ from meterflow.operators.enrich import enrich_trips
 from meterflow.sources.feed import TRIP_FIELD_TYPES, scan_csv_feed
 from meterflow.sources.results import read_result_csv, write_result_csv
 from meterflow.sources.store import append_to_store, place_date_column, read_store, write_partitioned_by_date
-from meterflow.workspace import materialize
 from meterflow.sources.tables import balance_partitions, payment_dimension, read_table, scan_auto_source
+from meterflow.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -139,8 +139,9 @@ def stored_dataset_reports(spark: SparkSession, store_path: str, out_dir: str,
                            settings: PipelineSettings = PipelineSettings()) -> dict[str, str]:
     """Run the seven reports over the stored dataset and save each as a CSV folder.
 
-    Each report reads only the columns it needs from the stored Parquet.
-    Returns the folder of each saved result.
+    The store is scanned once, reading only the nine columns the reports use,
+    into a summary whose size is bounded by the calendar and the label sets;
+    the seven results are derived from it. Returns the folder of each result.
     """
     stored = read_store(spark, store_path)
     lo, hi = settings.plausible_speed
