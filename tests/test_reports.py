@@ -96,3 +96,16 @@ def test_segment_chart_series_labels(spark):
     assert got["avg_duration_min"] == ("0", 12.35, "12.4")
     assert got["avg_fare"] == ("0", 1234.56, "1234.6")
     assert got["avg_speed_mph"][2] == "20.0" and len(got) == 6
+
+
+def test_empty_input_gives_empty_reports(spark):
+    from meterflow.ml import segmentation as seg
+
+    enriched = en.enrich_trips(cl.clean_trips(trips_df(spark, [])), payments_df(spark))
+    assert enriched.count() == 0
+    for name, df in jobs.seven_reports(enriched).items():
+        assert df.count() == 0, name
+    assert all(df.count() == 0 for df in rep.reports_from_summary(rep.report_summary(enriched)).values())
+    empty = spark.createDataFrame([], "features array<double>, scaled_features array<double>, cluster int")
+    assert seg.within_cluster_sse(empty).first()["wssse"] == 0.0
+    assert seg.select_best_k(spark.createDataFrame([], "k int, silhouette double, wssse double")).first()["best_k"] == 3
