@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from meterflow.config import Bands, CleaningRules, PipelineSettings
+from meterflow.config import Bands, CleaningRules, JobSettings
 from meterflow.plans.jobs import trip_etl_job
 
 
@@ -35,7 +35,7 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> int:
     args = parse_args(argv)
     if spark.sparkContext.getCheckpointDir() is None and spark.conf.get("spark.checkpoint.dir", None) is None:
         spark.sparkContext.setCheckpointDir(f"{args.out.rstrip('/')}/_checkpoints")
-    settings = PipelineSettings(
+    settings = JobSettings(
         rules=CleaningRules(
             distance=(0.0, args.max_distance), amount=(0.0, args.max_amount), passengers=(0.0, args.max_passengers)
         ),

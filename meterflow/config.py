@@ -137,7 +137,7 @@ class ForestParams:
 
 
 @dataclass(frozen=True)
-class PipelineSettings:
+class JobSettings:
     """Everything the end-to-end job needs besides its paths."""
 
     rules: CleaningRules = field(default_factory=CleaningRules)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.config import TRIP_FIELDS, ForestParams, PipelineSettings, SegmentationParams
+from meterflow.config import TRIP_FIELDS, ForestParams, JobSettings, SegmentationParams
 from meterflow.functions.timecols import instant_to_wall_clock
 from meterflow.ml import fare_model as fm
 from meterflow.ml import segmentation as seg
@@ -93,7 +93,7 @@ def _join(*parts: str) -> str:
 # ---------------------------------------------------------------- ingest
 
 
-def enriched_from_tables(spark: SparkSession, folder: str, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+def enriched_from_tables(spark: SparkSession, folder: str, settings: JobSettings = JobSettings()) -> DataFrame:
     """Clean and enrich the `trips` table of `folder` with its `payment_types`."""
     raw = read_table(spark, folder, "trips")
     payments = read_table(spark, folder, "payment_types", balance=False)
@@ -101,7 +101,7 @@ def enriched_from_tables(spark: SparkSession, folder: str, settings: PipelineSet
 
 
 def ingest(raw: DataFrame, payments: DataFrame, store_path: str, report_path: str | None = None,
-           settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+           settings: JobSettings = JobSettings()) -> DataFrame:
     """Clean and enrich `raw`, replace the date-partitioned store with it, report
     raw, kept and removed counts, and return the stored rows read back.
 
@@ -122,7 +122,7 @@ def ingest(raw: DataFrame, payments: DataFrame, store_path: str, report_path: st
 # ---------------------------------------------------------------- reports
 
 
-def seven_reports(enriched: DataFrame, settings: PipelineSettings = PipelineSettings()) -> dict[str, DataFrame]:
+def seven_reports(enriched: DataFrame, settings: JobSettings = JobSettings()) -> dict[str, DataFrame]:
     lo, hi = settings.plausible_speed
     return {
         "revenue_by_payment": rep.revenue_by_payment(enriched),
@@ -136,7 +136,7 @@ def seven_reports(enriched: DataFrame, settings: PipelineSettings = PipelineSett
 
 
 def stored_dataset_reports(spark: SparkSession, store_path: str, out_dir: str,
-                           settings: PipelineSettings = PipelineSettings()) -> dict[str, str]:
+                           settings: JobSettings = JobSettings()) -> dict[str, str]:
     """Run the seven reports over the stored dataset and save each as a CSV folder.
 
     The store is scanned once, reading only the nine columns the reports use,
@@ -254,7 +254,7 @@ def train_fare_model(enriched: DataFrame, params: ForestParams = ForestParams())
     return FareModel(split, model, scored, metrics, fm.feature_importance(model), counts)
 
 
-def fare_model_job(enriched: DataFrame, out_dir: str, settings: PipelineSettings = PipelineSettings(),
+def fare_model_job(enriched: DataFrame, out_dir: str, settings: JobSettings = JobSettings(),
                    segmentation: Segmentation | None = None) -> DataFrame:
     """Train and evaluate the forest; save importances and the two-row model summary.
 
@@ -292,7 +292,7 @@ def trip_etl_job(
     trips_csv: str,
     out_dir: str,
     payment_types: str | None = None,
-    settings: PipelineSettings = PipelineSettings(),
+    settings: JobSettings = JobSettings(),
     with_models: bool = True,
 ) -> DataFrame:
     """Load, clean, enrich and store trips by date, save the seven reports, segment
@@ -317,13 +317,13 @@ def trip_etl_job(
 # ---------------------------------------------------------------- the text feed
 
 
-def clean_feed(feed_text: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+def clean_feed(feed_text: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
     """Typed and cleaned feed rows; unreadable required fields count as missing."""
     return clean_trips(scan_csv_feed(feed_text), settings.rules)
 
 
 def ingest_feed(feed_text: DataFrame, payments: DataFrame, store_path: str, report_path: str | None = None,
-                settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+                settings: JobSettings = JobSettings()) -> DataFrame:
     """Type, clean and enrich the delivered feed and replace its own date-partitioned
     store with it; re-sent and repeated rows are kept. Returns the stored rows."""
     return ingest(scan_csv_feed(feed_text), payments, store_path, report_path, settings)
@@ -333,7 +333,7 @@ def ingest_feed(feed_text: DataFrame, payments: DataFrame, store_path: str, repo
 FEED_REQUIRED_TEXT = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount", "passenger_count")
 
 
-def quarantine_feed(feed_text: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+def quarantine_feed(feed_text: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
     """Feed rows the ingest drops, as delivered text, tagged with the reason:
     'unreadable' when a required field holds text that does not parse, otherwise
     the first cleaning rule the typed row fails. One pass, no join."""
@@ -349,7 +349,7 @@ def quarantine_feed(feed_text: DataFrame, settings: PipelineSettings = PipelineS
     return tagged.select(*[F.col(f"_raw.{c}").alias(c) for c in text_cols], "reject_reason")
 
 
-def quarantine_trips(raw: DataFrame, out_path: str, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+def quarantine_trips(raw: DataFrame, out_path: str, settings: JobSettings = JobSettings()) -> DataFrame:
     """Write the rejected raw trips with their reason to `out_path` (replacing it)
     and return them read back."""
     quarantine_rejected(raw, settings.rules).write.mode("overwrite").parquet(out_path)
@@ -365,7 +365,7 @@ def merge_feed_into_store(
     store_path: str,
     feed_text: DataFrame,
     payments: DataFrame,
-    settings: PipelineSettings = PipelineSettings(),
+    settings: JobSettings = JobSettings(),
 ) -> DataFrame:
     """Add the feed's trips to the store without duplicating trips.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.config import PipelineSettings
+from meterflow.config import JobSettings
 from meterflow.functions.rounding import exact_mean, exact_sum
 from meterflow.operators.cleaning import clean_trips
 from meterflow.operators.enrich import enrich_trips
@@ -49,7 +49,7 @@ def feed_stream(
     )
 
 
-def _enriched(feed: DataFrame, payments: DataFrame, settings: PipelineSettings) -> DataFrame:
+def _enriched(feed: DataFrame, payments: DataFrame, settings: JobSettings) -> DataFrame:
     return enrich_trips(clean_trips(scan_csv_feed(feed), settings.rules), payments, settings.bands)
 
 
@@ -58,7 +58,7 @@ def stream_feed_to_store(
     payments: DataFrame,
     store_path: str,
     checkpoint_path: str,
-    settings: PipelineSettings = PipelineSettings(),
+    settings: JobSettings = JobSettings(),
     run_until_caught_up: bool = True,
 ):
     """Type, clean and enrich each landed row and append it to the date-partitioned
@@ -79,7 +79,7 @@ def stream_feed_to_store(
     return read_store(feed.sparkSession, store_path)
 
 
-def hourly_demand_stream(feed: DataFrame, payments: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+def hourly_demand_stream(feed: DataFrame, payments: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
     """Running trips, exact revenue and mean fare per (pickup date, pickup hour)."""
     return _enriched(feed, payments, settings).groupBy("pickup_date", "pickup_hour").agg(
         F.count(F.lit(1)).alias("trip_count"),
@@ -93,7 +93,7 @@ def stream_hourly_demand(
     payments: DataFrame,
     result_path: str,
     checkpoint_path: str,
-    settings: PipelineSettings = PipelineSettings(),
+    settings: JobSettings = JobSettings(),
     run_until_caught_up: bool = True,
 ):
     """Keep the running hourly demand table at `result_path`.
