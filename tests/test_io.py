@@ -49,3 +49,23 @@ def test_result_csv_round_trip_and_missing(spark, small, scratch):
         results.read_result_csv(spark, f"{scratch}/nothing", schema)
     with pytest.raises(FileNotFoundError):
         jobs.chart_datasets(spark, scratch)
+
+
+def test_hot_date_is_split_across_files(spark, scratch):
+    # Rows made up for the test: one date holds a third of them.
+    df = spark.range(60000).select(
+        F.col("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("2024-03-15")).otherwise(
+            F.date_format(F.date_add(F.lit("2024-03-01").cast("date"), (F.col("id") % 20).cast("int")), "yyyy-MM-dd")
+        ).cast("date").alias("pickup_date"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+    )
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        store.write_partitioned_by_date(df, f"{scratch}/hot")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    hot = [f for f in os.listdir(f"{scratch}/hot/pickup_date=2024-03-15") if f.endswith(".parquet")]
+    assert len(hot) > 1
+    assert spark.read.parquet(f"{scratch}/hot").count() == 60000
