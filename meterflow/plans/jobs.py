@@ -39,7 +39,13 @@ from meterflow.operators.enrich import enrich_trips
 from meterflow.sources.feed import TRIP_FIELD_TYPES, scan_csv_feed
 from meterflow.sources.results import read_result_csv, write_result_csv
 from meterflow.sources.store import append_to_store, place_date_column, read_store, write_partitioned_by_date
-from meterflow.sources.tables import balance_partitions, payment_dimension, read_table, scan_auto_source
+from meterflow.sources.tables import (
+    TRIP_CSV_SCHEMA,
+    balance_partitions,
+    payment_dimension,
+    read_table,
+    scan_auto_source,
+)
 from meterflow.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -298,7 +304,7 @@ def trip_etl_job(
     """Load, clean, enrich and store trips by date, save the seven reports, segment
     trips and train the fare model, replacing every output. Returns the stored
     dataset read back."""
-    raw = balance_partitions(scan_auto_source(spark, trips_parquet, trips_csv))
+    raw = balance_partitions(scan_auto_source(spark, trips_parquet, trips_csv, TRIP_CSV_SCHEMA))
     payments = spark.read.parquet(payment_types) if payment_types else payment_dimension(spark)
     store_path = _join(out_dir, STORE)
     stored = ingest(raw, payments, store_path, _join(out_dir, CLEANING_REPORT_RESULT[0]), settings)

@@ -18,6 +18,17 @@ def balance_partitions(df: DataFrame, min_partitions: int | None = None) -> Data
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+# The trip record schema for CSV sources: zoneless times, so a wall clock is
+# never moved by the session time zone, and no inference pass over the file.
+TRIP_CSV_SCHEMA = (
+    "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+    "passenger_count double, trip_distance double, RatecodeID double, store_and_fwd_flag string, "
+    "PULocationID bigint, DOLocationID bigint, payment_type bigint, fare_amount double, extra double, "
+    "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
+    "total_amount double, congestion_surcharge double, Airport_fee double"
+)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
     """The Parquet table `name` stored as `<folder>/<name>.parquet`."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -69,3 +69,21 @@ def test_hot_date_is_split_across_files(spark, scratch):
     hot = [f for f in os.listdir(f"{scratch}/hot/pickup_date=2024-03-15") if f.endswith(".parquet")]
     assert len(hot) > 1
     assert spark.read.parquet(f"{scratch}/hot").count() == 60000
+
+
+def test_job_reads_csv_times_as_wall_clock_in_any_zone(spark, small, scratch):
+    from meterflow.plans.jobs import trip_etl_job
+
+    csv = f"{scratch}/trips_csv"
+    raw = spark.read.parquet(f"{small}/trips.parquet")
+    raw.write.option("header", "true").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(csv)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stored = trip_etl_job(spark, f"{scratch}/none.parquet", csv, f"{scratch}/out",
+                              payment_types=f"{small}/payment_types.parquet", with_models=False)
+        got = sorted((r["pickup_date"], r["pickup_hour"]) for r in stored.select("pickup_date", "pickup_hour").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    expected = sorted((r["pickup_date"], r["pickup_hour"]) for r in jobs.enriched_from_tables(spark, small).select("pickup_date", "pickup_hour").collect())
+    assert got == expected
