@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.config import JobSettings, REGRESSION_FEATURES
+from meterflow.config import REGRESSION_FEATURES
 from meterflow.ml import fare_model as fm
 from meterflow.ml import segmentation as seg
 from meterflow.operators import cleaning as cl
@@ -33,7 +33,6 @@ from meterflow.streaming import stream_feed_to_store as _stream_feed_to_store
 from meterflow.streaming import stream_hourly_demand as _stream_hourly_demand
 from meterflow.workspace import job_dir
 
-SETTINGS = JobSettings()
 
 
 def _trips(spark, folder):
