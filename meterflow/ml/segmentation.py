@@ -99,8 +99,15 @@ def silhouette(assigned: DataFrame) -> DataFrame:
     return spark.createDataFrame([(value,)], "silhouette double")
 
 
-def silhouette_value(assigned: DataFrame) -> float | None:
-    present = assigned.select("cluster").distinct().limit(2).count()
+def silhouette_value(assigned: DataFrame, clusters_present: int | None = None) -> float | None:
+    """Mean silhouette, or None when fewer than two clusters are present.
+
+    Pass `clusters_present` when it is already known (a fitted model reports
+    its cluster sizes) to skip the pass that counts them.
+    """
+    present = clusters_present
+    if present is None:
+        present = assigned.select("cluster").distinct().limit(2).count()
     if present < 2:
         return None
     evaluator = ClusteringEvaluator(
@@ -163,8 +170,9 @@ def kmeans_sweep(
     def fit_and_score(k: int):
         model = fit_kmeans(data, k, params)
         assigned = assign(model, data)
+        present = sum(1 for size in model.summary.clusterSizes if size > 0)
         try:
-            score = silhouette_value(assigned)
+            score = silhouette_value(assigned, present)
         except Exception:
             score = None
         wssse = cost_to_centres(assigned, [list(c) for c in model.clusterCenters()])
