@@ -131,3 +131,34 @@ def test_hash_split_ignores_partitioning(spark, small):
     a = fm.train_test_split(assembled.repartition(3), mode="hash").groupBy("split").count().collect()
     b = fm.train_test_split(assembled.repartition(7), mode="hash").groupBy("split").count().collect()
     assert sorted(a) == sorted(b)
+
+
+def test_kmeans_fit_is_near_the_best_of_ten_runs(spark, small):
+    from meterflow.config import SegmentationParams as P
+
+    enriched = jobs.enriched_from_tables(spark, small)
+    result = jobs.segment_trips(enriched, P(ks=(2, 3, 4)))
+    rows = result.assigned.collect()
+    x = np.array([r["scaled_features"] for r in rows])
+    c = np.array([r["cluster"] for r in rows])
+    labels = sorted(set(c))
+    means = np.array([x[c == k].mean(axis=0) for k in labels])
+    nearest = np.array(labels)[((x[:, None, :] - means[None]) ** 2).sum(-1).argmin(1)]
+    assert (nearest == c).mean() >= 0.99
+    ours = float(((x - means[np.searchsorted(labels, c)]) ** 2).sum())
+    others = []
+    for seed in range(1, 11):
+        model = seg.fit_kmeans(result.standardized, result.best_k, P(seed=seed))
+        assigned = seg.assign(model, result.standardized)
+        others.append(seg.within_cluster_sse(assigned).first()["wssse"])
+    assert ours <= 1.1 * min(others)
+
+
+def test_feed_fare_predictions_are_in_range_and_beat_the_mean(spark, small):
+    from meterflow.plans import queries
+
+    rows = queries.predict_feed_fares(spark, small).collect()
+    preds = np.array([r["prediction"] for r in rows])
+    labels = np.array([r["total_amount"] for r in rows])
+    assert len(rows) > 0 and preds.min() >= 2 and preds.max() <= 200
+    assert math.sqrt(((preds - labels) ** 2).mean()) < labels.std()
