@@ -162,3 +162,30 @@ def test_feed_fare_predictions_are_in_range_and_beat_the_mean(spark, small):
     labels = np.array([r["total_amount"] for r in rows])
     assert len(rows) > 0 and preds.min() >= 2 and preds.max() <= 200
     assert math.sqrt(((preds - labels) ** 2).mean()) < labels.std()
+
+
+def test_standardize_matches_numpy_on_trips(spark, small):
+    assembled = seg.assemble_features(seg.clustering_population(jobs.enriched_from_tables(spark, small)))
+    rows = seg.standardize_features(assembled).collect()
+    x = np.array([r["features"] for r in rows])
+    z = np.array([r["scaled_features"] for r in rows])
+    sd = x.std(axis=0, ddof=1)
+    expected = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1), 0.0)
+    assert np.allclose(z, expected, rtol=1e-9, atol=1e-9)
+
+
+def test_sweep_scores_lie_in_their_bounds_and_summary_text(spark, small):
+    standardized = seg.standardize_features(seg.assemble_features(seg.clustering_population(jobs.enriched_from_tables(spark, small))))
+    n = standardized.count()
+    sweep = seg.kmeans_sweep(standardized).table.collect()
+    assert [r["k"] for r in sweep] == [2, 3, 4, 5, 6]
+    for r in sweep:
+        assert r["silhouette"] is None or -1 <= r["silhouette"] <= 1
+        assert 0 <= r["wssse"] <= (n - 1) * 6
+    best = spark.createDataFrame([(4, 0.53876)], "best_k int, silhouette double")
+    metrics = spark.createDataFrame([(10, 11.788, 4.8816, 0.56398)], "test_count long, rmse double, mae double, r2 double")
+    rows = fm.model_summary(spark, best, metrics).collect()
+    assert [tuple(r) for r in rows] == [
+        ("K-Means Clustering", "k=4", "Silhouette = 0.5388"),
+        ("Random Forest Reg.", "Fare Prediction", "RMSE=$11.79, MAE=$4.88, R²=0.5640"),
+    ]

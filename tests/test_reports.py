@@ -109,3 +109,13 @@ def test_empty_input_gives_empty_reports(spark):
     empty = spark.createDataFrame([], "features array<double>, scaled_features array<double>, cluster int")
     assert seg.within_cluster_sse(empty).first()["wssse"] == 0.0
     assert seg.select_best_k(spark.createDataFrame([], "k int, silhouette double, wssse double")).first()["best_k"] == 3
+
+
+def test_preview_rows_come_from_the_enriched_trips(spark, small):
+    from collections import Counter
+
+    enriched = jobs.enriched_from_tables(spark, small)
+    shown = Counter(tuple(r) for r in rep.preview(enriched, 10).collect())
+    pool = Counter(tuple(r) for r in enriched.collect())
+    assert sum(shown.values()) == 10
+    assert all(pool[row] >= n for row, n in shown.items())
