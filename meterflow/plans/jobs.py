@@ -308,14 +308,16 @@ def trip_etl_job(
     payments = spark.read.parquet(payment_types) if payment_types else payment_dimension(spark)
     store_path = _join(out_dir, STORE)
     stored = ingest(raw, payments, store_path, _join(out_dir, CLEANING_REPORT_RESULT[0]), settings)
-    stored_dataset_reports(spark, store_path, out_dir, settings)
-    if with_models:
-        # The two models are independent Spark jobs; run them side by side and
-        # write the summary once both are done.
-        with ThreadPoolExecutor(max_workers=2) as pool:
+    # The reports and the two models all read the stored dataset and are independent
+    # Spark jobs; run them side by side and write the model summary once both are done.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        reports_future = pool.submit(stored_dataset_reports, spark, store_path, out_dir, settings)
+        if with_models:
             seg_future = pool.submit(trip_segmentation_job, stored, out_dir, settings.segmentation)
             fare_future = pool.submit(train_fare_model, stored, settings.forest)
             segmentation, fitted = seg_future.result(), fare_future.result()
+        reports_future.result()
+    if with_models:
         write_fare_outputs(fitted, segmentation, out_dir)
     return stored
 
