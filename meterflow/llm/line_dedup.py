@@ -44,7 +44,7 @@ def join_lines(lines: Column) -> Column:
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns(
-        {"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "_text": F.xxhash64(F.coalesce("text", F.lit("")))}
+        {"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "_text": F.hash(F.coalesce("text", F.lit("")))}
     )
 
 
@@ -71,7 +71,7 @@ def _fingerprints(lines: DataFrame, window: int, long_line: int) -> DataFrame:
         and not (get(hashes, i - 1) <=> hashes[i])
         and (sizes[i] >= {long_line} or {" or ".join(f"({w})" for w in windows)}))"""
     return lines.select(*_KEY, "hashes", "sizes", F.explode(F.expr(chosen)).alias("place")).selectExpr(
-        *_KEY, "place", "hashes[place] as hash", "get(hashes, place - 1) as before", "get(hashes, place + 1) as after", "sizes[place] as size"
+        *_KEY, "place", "hashes[place] as hash", "hash(get(hashes, place - 1)) as before", "hash(get(hashes, place + 1)) as after", "sizes[place] as size"
     )
 
 
@@ -104,10 +104,9 @@ def repeated_runs(lines: DataFrame, least_bytes: int = LEAST_BYTES, window: int
                 then struct(-1 as start, 0 as size, array_append(s.runs, struct(s.start as start, i as end)) as runs)
             else struct(-1 as start, 0 as size, s.runs as runs) end,
         s -> s.runs)"""
-    once = lines.distinct()
-    earlier = once.selectExpr("_doc as doc0", "_text as text0", "hashes as hashes0")
+    earlier = lines.selectExpr("_doc as doc0", "_text as text0", "hashes as hashes0")
     return (
-        matches.join(once, _KEY)
+        matches.join(lines, _KEY)
         .join(earlier, ["doc0", "text0"])
         .withColumns(
             {
@@ -130,7 +129,8 @@ def delete_repeated_lines(docs: DataFrame, least_bytes: int = LEAST_BYTES, windo
     becomes empty; `n_chars`, where there is one, is set to the new length. A null text stays
     null. Rows that repeat a whole document with its id count as one and stay alike.
     """
-    runs = repeated_runs(stored(_hashed_lines(docs), "line-hashes"), least_bytes, window, long_line)
+    lines = stored(_hashed_lines(docs), "line-hashes")
+    runs = stored(repeated_runs(lines, least_bytes, window, long_line), "repeated-runs")
     outside = lambda line, i: ~F.exists("runs", lambda run: (i >= run["start"]) & (i < run["end"]))
     kept = join_lines(F.filter(cut_lines(F.col("text")), outside))
     found = F.col("runs").isNotNull()
