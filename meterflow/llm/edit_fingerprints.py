@@ -40,8 +40,10 @@ def _characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     follows = (data & 0xC0) == 0x80
     mixed = data ^ np.where(data >= 0xC0, after[: len(data)] * np.uint8(37), 0).astype(np.uint8)
     mixed ^= np.where(data >= 0xE0, after[1 : len(data) + 1] * np.uint8(101), 0).astype(np.uint8)
-    starts = np.concatenate([[0], np.cumsum(~follows)])
-    return np.maximum(mixed[~follows], 1), starts[offsets]
+    sizes, full = np.zeros(len(offsets), np.int64), np.flatnonzero(np.diff(offsets))
+    if len(full):
+        sizes[full + 1] = np.add.reduceat(~follows, offsets[full], dtype=np.int64)
+    return np.maximum(mixed[~follows], 1), np.cumsum(sizes)
 
 
 def _lap(line: np.ndarray, at: np.ndarray, sums: np.ndarray, step: int) -> None:
