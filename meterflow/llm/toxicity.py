@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.texts import sampled_rows, utf8
 
-#: Characters of labelled text, for each label, from which the model is fitted.
-SAMPLE_CHARS = 5_000_000
+#: Documents of each label from which the model is fitted, and characters that they hold.
+SAMPLE_DOCS, SAMPLE_CHARS = 2_000, 6_000_000
 GRAM_BYTES = 5
 WEIGHT_BITS = 18
 ROUNDS, RATE, SHRINK = 60, 0.2, 2e-5
@@ -71,16 +71,31 @@ def _clean_chance(odds: np.ndarray, first: np.ndarray) -> np.ndarray:
     return -(total[first[1:]] - total[first[:-1]])
 
 
-def train_toxicity_model(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> ToxicityModel:
-    """Fit the model to (text, toxic) rows, `toxic` being 0 or 1.
+def labelled_texts(docs: DataFrame, labels: DataFrame, each: int = SAMPLE_DOCS) -> DataFrame:
+    """(text, toxic) of about `each` documents of either label, 0 or 1.
 
-    It is fitted on whole texts that hold about `sample_chars` characters for each label; this
-    bounds what the driver gets. The texts stand for all of their label. Rows with a null
-    text or label teach nothing. Raises ValueError unless both labels occur.
+    The labels are drawn first, by a hash of their doc_id. What is drawn doesn't grow with the
+    table, so it can go to all tasks, and no text is shuffled.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    counts = dict(rows.groupBy("toxic").count().collect())
-    sample = sampled_rows(rows, sample_chars, "toxic").toArrow()
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
+    share = F.lit(0.0)
+    for label, count in known.groupBy("toxic").count().collect():
+        share = F.when(F.col("toxic") == label, min(1.0, each / count)).otherwise(share)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return docs.select("doc_id", "text").join(F.broadcast(known.where(draw < share)), "doc_id").select("text", "toxic")
+
+
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
+    """Fit the model to the texts of `docs` by the column `toxic`, 0 or 1, of `labels`.
+
+    It is fitted on about `sample_docs` documents for each label, or fewer if they hold more than
+    `SAMPLE_CHARS` characters; this bounds what the driver gets. They stand for all of their
+    label. Rows with a null text, doc_id or label teach nothing. Raises ValueError unless
+    both labels occur.
+    """
+    counts = dict(labels.where("toxic in (0, 1)").groupBy(F.col("toxic").cast("int")).count().collect())
+    rows = labelled_texts(docs, labels, sample_docs).where("text is not null")
+    sample = sampled_rows(rows, SAMPLE_CHARS, "toxic").toArrow()
     toxic = sample.column("toxic").to_numpy() == 1
     if not toxic.any() or toxic.all():
         raise ValueError("both toxic and other labelled texts are needed")
