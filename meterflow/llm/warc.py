@@ -197,7 +197,8 @@ def read_pages(files: DataFrame, folder: str) -> DataFrame:
                     if rows:
                         yield _frame(rows)
 
-    return files.repartition(F.col("file")).mapInPandas(read, ", ".join(f"{c} {t}" for c, t in _COLUMNS.items()))
+    # The names are few and short, but each stands for a large file: one task for each.
+    return files.repartition(max(1, files.count())).mapInPandas(read, ", ".join(f"{c} {t}" for c, t in _COLUMNS.items()))
 
 
 _COLUMNS = {
