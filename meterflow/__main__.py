@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import SparkSession
 
 from meterflow.config import Bands, CleaningRules, JobSettings
-from meterflow.plans.jobs import trip_etl_job
+from meterflow.plans.jobs import chart_datasets, trip_etl_job
+from meterflow.sources.results import write_result_csv
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
@@ -27,14 +28,20 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--max-passengers", type=float, default=9.0)
     p.add_argument("--busiest-days", type=int, default=10)
     p.add_argument("--no-models", action="store_true", help="skip segmentation and the fare model")
+    p.add_argument("--charts", action="store_true", help="save the chart datasets of an earlier run's reports and stop")
     return p.parse_args(argv)
 
 
 def run(spark: SparkSession, argv: list[str] | None = None) -> int:
-    """Run the job in an existing session; returns the number of stored trips."""
+    """Run the job in an existing session; returns the number of stored trips, or of the
+    rows of the chart datasets."""
     args = parse_args(argv)
     if spark.sparkContext.getCheckpointDir() is None and spark.conf.get("spark.checkpoint.dir", None) is None:
         spark.sparkContext.setCheckpointDir(f"{args.out.rstrip('/')}/_checkpoints")
+    if args.charts:
+        charts = chart_datasets(spark, args.out)
+        write_result_csv(charts, f"{args.out.rstrip('/')}/results_charts")
+        return charts.count()
     settings = JobSettings(
         rules=CleaningRules(
             distance=(0.0, args.max_distance), amount=(0.0, args.max_amount), passengers=(0.0, args.max_passengers)

@@ -18,8 +18,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column | str) -> Column:
+    """Text without the white space around it: spaces, tabs and line breaks."""
+    return F.btrim(_col(c), F.lit(" \t\r\n\v\f"))
+
+
 def parse_double(c: Column | str) -> Column:
-    s = F.trim(_col(c))
+    s = strip(c)
     return (
         F.when(s == "NaN", F.lit(float("nan")))
         .when(s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
@@ -27,5 +32,5 @@ def parse_double(c: Column | str) -> Column:
 
 
 def parse_long(c: Column | str) -> Column:
-    s = F.trim(_col(c))
+    s = strip(c)
     return F.when(s.rlike(WHOLE_NUMBER), s.try_cast("long"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterflow.functions.parsing import strip
+
 _US_PER_DAY = 86_400_000_000
 _US_PER_HOUR = 3_600_000_000
 _US_PER_MINUTE = 60_000_000
@@ -74,7 +76,7 @@ def parse_wall_clock_text(c: Column | str, utc_session: bool = False) -> Column:
     is parsed once with Spark's timestamp parser; otherwise the fields are
     extracted and assembled with an explicit UTC zone.
     """
-    s = F.trim(_col(c))
+    s = strip(c)
     if utc_session:
         return F.when(
             s.rlike(WALL_CLOCK_PATTERN),

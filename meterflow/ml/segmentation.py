@@ -85,6 +85,8 @@ def band_assignment(standardized: DataFrame, edges: tuple[float, float] = (2.0,
 
 
 def _with_vector(df: DataFrame) -> DataFrame:
+    if VECTOR in df.columns:
+        return df
     return df.withColumn(VECTOR, array_to_vector(F.col("scaled_features")))
 
 
@@ -165,16 +167,13 @@ def kmeans_sweep(
     error. The input is persisted across the fits; a k whose fit leaves one
     cluster is recorded with a null silhouette and the sweep goes on."""
     spark = standardized.sparkSession
-    data = standardized.persist(StorageLevel.MEMORY_AND_DISK)
+    data = _with_vector(standardized).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit_and_score(k: int):
         model = fit_kmeans(data, k, params)
-        assigned = assign(model, data)
+        assigned = model.transform(data).withColumn("cluster", F.col("cluster").cast("int"))
         present = sum(1 for size in model.summary.clusterSizes if size > 0)
-        try:
-            score = silhouette_value(assigned, present)
-        except Exception:
-            score = None
+        score = silhouette_value(assigned, present)
         wssse = cost_to_centres(assigned, [list(c) for c in model.clusterCenters()])
         return int(k), score, wssse, model
 

@@ -5,41 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows.
-MAX_BROADCAST_ROWS = 100_000
-# Number of salt values used to spread hot keys when the dimension is joined by shuffle.
-SALTS = 32
 
-
-def lookup_join(
-    df: DataFrame,
-    dim: DataFrame,
-    key: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    salts: int = SALTS,
-) -> DataFrame:
+def lookup_join(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left join `df` to a dimension keyed by `key`, adding its other columns.
 
     Every row of `df` is kept exactly once: the dimension is first reduced to one
     row per key (the smallest value of each attribute when a key repeats), and an
     unmatched or null key gives null attributes. The columns of `df` keep their
-    order, attributes follow.
-
-    The dimension is broadcast only after checking that it has at most
-    `max_broadcast_rows` rows. A larger one is joined by shuffle, salted: each
-    row of `df` gets a salt from a hash of its values and the dimension is
-    repeated once per salt, so a key that holds most rows (one payment type
-    often does) is spread over `salts` tasks instead of one.
+    order, attributes follow. Spark broadcasts a dimension of a few megabytes; for a
+    larger one it splits keys that hold many rows while it runs.
     """
     attrs = [c for c in dim.columns if c != key]
-    # The row count of the dimension bounds its key count; check it before broadcasting.
-    small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     one_per_key = dim.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.min(a).alias(a) for a in attrs])
-    if small:
-        joined = df.join(F.broadcast(one_per_key), on=key, how="left")
-        return joined.select(*[F.col(c) for c in df.columns], *[F.col(a) for a in attrs])
-    salt = "_lookup_salt"
-    left = df.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)))
-    right = one_per_key.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    joined = left.join(right, on=[key, salt], how="left")
+    joined = df.join(one_per_key, on=key, how="left")
     return joined.select(*[F.col(c) for c in df.columns], *[F.col(a) for a in attrs])

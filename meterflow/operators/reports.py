@@ -330,3 +330,17 @@ def reports_from_summary(summary: DataFrame, n_days: int = 10) -> dict[str, Data
         "speed_by_hour": a6.select("pickup_hour", "avg_speed", "trip_count").orderBy("pickup_hour"),
         "weekday_vs_weekend": a7.orderBy(F.desc("trip_count"), F.asc("day_type")),
     }
+
+
+def tip_rate_by_payment(enriched: DataFrame) -> DataFrame:
+    """Trips and the mean tip as a share of the fare, per payment type and part of day.
+
+    Only trips with a finite tip and a finite fare above 0 have a share; each weighs the
+    same. The mean is null where no trip has one.
+    """
+    fare, tip = F.col("fare_amount"), F.col("tip_amount")
+    finite = lambda c: ~F.isnan(c) & (F.abs(c) < float("inf"))
+    share = F.when(finite(fare) & finite(tip) & (fare > 0), tip / fare)
+    return enriched.groupBy("payment_description", "time_of_day").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.avg(share).alias("avg_tip_share")
+    )

@@ -8,14 +8,17 @@ cluster's shared checkpoint folder to fix a random draw and cut lineage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.config import TRIP_FIELDS, ForestParams, JobSettings, SegmentationParams
+from meterflow.functions.parsing import strip
 from meterflow.functions.timecols import instant_to_wall_clock
 from meterflow.ml import fare_model as fm
 from meterflow.ml import segmentation as seg
@@ -38,10 +41,15 @@ from meterflow.operators.dedupe import first_landed
 from meterflow.operators.enrich import enrich_trips
 from meterflow.sources.feed import TRIP_FIELD_TYPES, scan_csv_feed
 from meterflow.sources.results import read_result_csv, write_result_csv
-from meterflow.sources.store import append_to_store, place_date_column, read_store, write_partitioned_by_date
+from meterflow.sources.store import (
+    append_to_store,
+    path_exists,
+    place_date_column,
+    read_store,
+    write_partitioned_by_date,
+)
 from meterflow.sources.tables import (
     TRIP_CSV_SCHEMA,
-    balance_partitions,
     payment_dimension,
     read_table,
     scan_auto_source,
@@ -102,7 +110,7 @@ def _join(*parts: str) -> str:
 def enriched_from_tables(spark: SparkSession, folder: str, settings: JobSettings = JobSettings()) -> DataFrame:
     """Clean and enrich the `trips` table of `folder` with its `payment_types`."""
     raw = read_table(spark, folder, "trips")
-    payments = read_table(spark, folder, "payment_types", balance=False)
+    payments = read_table(spark, folder, "payment_types")
     return enrich_trips(clean_trips(raw, settings.rules), payments, settings.bands)
 
 
@@ -161,6 +169,32 @@ def stored_dataset_reports(spark: SparkSession, store_path: str, out_dir: str,
     return paths
 
 
+def saved_report_numbers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The seven saved results as one long table: report, key, measure, value.
+
+    `key` is a result's first column as text; each of its number columns gives a row."""
+    parts = []
+    for name in REPORT_RESULTS:
+        saved = load_report(spark, out_dir, name)
+        key, *measures = saved.columns
+        numbers = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]
+        parts.append(saved.select(F.lit(name).alias("report"), F.col(key).cast("string").alias("key"), F.explode(F.array(*numbers)).alias("x")))
+    return reduce(DataFrame.union, parts).select("report", "key", "x.*")
+
+
+def current_store(spark: SparkSession, trips_path: str, build: Callable[[], DataFrame], folder: str) -> str:
+    """The path of the stored dataset for the trips as they are now.
+
+    It is named after the path, size and time of every source file, so it is written once and
+    again only when a file has changed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(trips_path)
+    state = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    path = _join(folder, f"{STORE}-{state}")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_partitioned_by_date(build(), path)
+    return path
+
+
 def load_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     folder, schema = REPORT_RESULTS[name]
     return read_result_csv(spark, _join(out_dir, folder), schema)
@@ -207,9 +241,9 @@ def segment_trips(enriched: DataFrame, params: SegmentationParams = Segmentation
     but the refit uses `k`.
     """
     population = seg.clustering_population(enriched, params)
-    # The scaled features feed six fits and their scores: checkpoint them once to
-    # the shared folder so every pass reads materialised rows and lineage stays short.
-    standardized = materialize(seg.standardize_features(seg.assemble_features(population)))
+    # The features feed six fits and their scores: write them once, and take the scaling
+    # statistics from what is written, so the trips are read once.
+    standardized = seg.standardize_features(materialize(seg.assemble_features(population)))
     sweep = seg.kmeans_sweep(standardized, params)
     sweep_table = sweep.table
     best = seg.select_best_k(sweep_table, params.fallback_k)
@@ -243,11 +277,13 @@ class FareModel:
 
 
 def split_for_training(enriched: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
-    """Fare-model rows tagged train or test, checkpointed to the shared folder so
+    """Fare-model rows tagged train or test, written to the shared folder so
     the random draw is fixed: both parts read the same tagged rows, even if an
     executor is lost and its partitions are recomputed."""
     assembled = fm.assemble_regression_features(fm.regression_population(enriched, params))
-    return materialize(fm.train_test_split(assembled, params))
+    split = materialize(fm.train_test_split(assembled, params))
+    log.info("fare model: %s training rows, %s test rows", *fm.split_counts(split).select("train_count", "test_count").first())
+    return split
 
 
 def train_fare_model(enriched: DataFrame, params: ForestParams = ForestParams()) -> FareModel:
@@ -304,7 +340,7 @@ def trip_etl_job(
     """Load, clean, enrich and store trips by date, save the seven reports, segment
     trips and train the fare model, replacing every output. Returns the stored
     dataset read back."""
-    raw = balance_partitions(scan_auto_source(spark, trips_parquet, trips_csv, TRIP_CSV_SCHEMA))
+    raw = scan_auto_source(spark, trips_parquet, trips_csv, TRIP_CSV_SCHEMA)
     payments = spark.read.parquet(payment_types) if payment_types else payment_dimension(spark)
     store_path = _join(out_dir, STORE)
     stored = ingest(raw, payments, store_path, _join(out_dir, CLEANING_REPORT_RESULT[0]), settings)
@@ -351,7 +387,7 @@ def quarantine_feed(feed_text: DataFrame, settings: JobSettings = JobSettings())
     unreadable = F.lit(False)
     for name in FEED_REQUIRED_TEXT:
         raw_text = F.col(f"_raw.{name}")
-        unreadable = unreadable | (F.coalesce(F.trim(raw_text) != "", F.lit(False)) & F.col(name).isNull())
+        unreadable = unreadable | (F.coalesce(strip(raw_text) != "", F.lit(False)) & F.col(name).isNull())
     reason = F.when(unreadable, F.lit("unreadable")).otherwise(first_failed_rule(rule_failures(typed, settings.rules)))
     tagged = typed.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
     return tagged.select(*[F.col(f"_raw.{c}").alias(c) for c in text_cols], "reject_reason")

@@ -40,7 +40,7 @@ def _trips(spark, folder):
 
 
 def _payments(spark, folder):
-    return read_table(spark, folder, "payment_types", balance=False)
+    return read_table(spark, folder, "payment_types")
 
 
 def _feed(spark, folder):
@@ -60,6 +60,13 @@ def _fresh_dir(spark, name, folder):
     return f"{job_dir(spark, name, folder)}/run-{uuid.uuid4().hex[:12]}"
 
 
+def _current_store(spark, folder):
+    """The store of the enriched trips, written only if the trips have changed since."""
+    return jobs.current_store(
+        spark, f"{folder}/trips.parquet", lambda: _enriched(spark, folder), job_dir(spark, "current_store", folder)
+    )
+
+
 def _stored(spark, folder, name):
     """Build and store the enriched trips for `name`, returning the store path."""
     path = f"{job_dir(spark, name, folder)}/{jobs.STORE}"
@@ -205,6 +212,10 @@ def zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     return rep.zone_demand(_enriched(spark, folder))
 
 
+def tip_rate_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.tip_rate_by_payment(_enriched(spark, folder))
+
+
 def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return rep.approx_fare_quantiles(_enriched(spark, folder))
 
@@ -244,11 +255,11 @@ def write_partitioned_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_date_range(spark: SparkSession, folder: str, start: str = "2024-03-01", end: str = "2024-03-07") -> DataFrame:
-    return _scan_date_range(spark, _stored(spark, folder, "scan_date_range"), start, end)
+    return _scan_date_range(spark, _current_store(spark, folder), start, end)
 
 
 def date_range_daily_summary(spark: SparkSession, folder: str, start: str = "2024-03-01", end: str = "2024-03-07") -> DataFrame:
-    return rep.date_range_daily_summary(_scan_date_range(spark, _stored(spark, folder, "date_range_daily_summary"), start, end))
+    return rep.date_range_daily_summary(_scan_date_range(spark, _current_store(spark, folder), start, end))
 
 
 def result_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,23 +303,28 @@ def trip_etl_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def chart_datasets_job(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "chart_datasets_job", folder)
-    store = _stored(spark, folder, "chart_datasets_job")
-    jobs.stored_dataset_reports(spark, store, out)
+    jobs.stored_dataset_reports(spark, _current_store(spark, folder), out)
     return jobs.chart_datasets(spark, out)
 
 
+def stored_dataset_reports(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "stored_dataset_reports", folder)
+    jobs.stored_dataset_reports(spark, _current_store(spark, folder), out)
+    return jobs.saved_report_numbers(spark, out)
+
+
 # ------------------------------------------------------------------ streaming
 
 
 def stream_feed_to_store(spark: SparkSession, folder: str) -> DataFrame:
     run = _fresh_dir(spark, "stream_feed_to_store", folder)
-    stream = feed_stream(spark, folder, "trip_feed.parquet")
+    stream = feed_stream(spark, f"{folder}/trip_feed.parquet")
     return _stream_feed_to_store(stream, _payments(spark, folder), f"{run}/store", f"{run}/checkpoint")
 
 
 def stream_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     run = _fresh_dir(spark, "stream_hourly_demand", folder)
-    stream = feed_stream(spark, folder, "trip_feed.parquet")
+    stream = feed_stream(spark, f"{folder}/trip_feed.parquet")
     return _stream_hourly_demand(stream, _payments(spark, folder), f"{run}/result", f"{run}/checkpoint")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from meterflow.config import TRIP_FIELDS
 from meterflow.functions.parsing import parse_double, parse_long
 from meterflow.functions.timecols import parse_wall_clock_text, session_is_utc
+from meterflow.sources.tables import columns_by_name
 
 # Type of each trip field, by lower-case name.
 TRIP_FIELD_TYPES: dict[str, str] = {
@@ -89,11 +90,10 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .schema(text_schema)
         .csv(path)
     )
     return df.select(
         F.col("_metadata.file_path").alias("feed_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        *[F.col(f.name) for f in text_schema.fields],
+        *columns_by_name(df, text_schema),
     )

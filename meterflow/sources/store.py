@@ -19,11 +19,23 @@ def _writer(df: DataFrame, by: str):
     return (
         df.hint("rebalance", by)
         .write.option("compression", "snappy")
+        # Whatever the session's setting, overwriting replaces every date.
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(by)
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store Spark reads it from."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_spark_metadata")
+
+
 def write_partitioned_by_date(df: DataFrame, path: str, by: str = DATE_COLUMN) -> None:
     """Replace the dataset at `path` with `df`, one sub-folder per value of `by`
     (stray dates included), Snappy-compressed Parquet."""
@@ -31,7 +43,13 @@ def write_partitioned_by_date(df: DataFrame, path: str, by: str = DATE_COLUMN) -
 
 
 def append_to_store(df: DataFrame, path: str, by: str = DATE_COLUMN) -> None:
-    """Add `df` to the dataset; only the date folders that receive rows are written."""
+    """Add `df` to the dataset; only the date folders that receive rows are written.
+
+    Raises ValueError for a dataset that a stream writes: its readers see only the files
+    in the stream's log, so rows added in another way would not show.
+    """
+    if written_by_stream(df.sparkSession, path):
+        raise ValueError(f"{path} is written by a stream; rows can't be added to it in batch")
     _writer(df, by).mode("append").parquet(path)
 
 

@@ -3,21 +3,13 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterflow.config import PAYMENT_LABELS
 
 
-def balance_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least `min_partitions` tasks (default: the cluster's
-    parallelism) when its source yields fewer splits, as a single large row
-    group or an unsplittable compressed file does. A scan that already has
-    enough splits, as any large dataset does, is returned unchanged, so this
-    never adds a shuffle at scale."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 # The trip record schema for CSV sources: zoneless times, so a wall clock is
 # never moved by the session time zone, and no inference pass over the file.
 TRIP_CSV_SCHEMA = (
@@ -29,10 +21,21 @@ TRIP_CSV_SCHEMA = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` stored as `<folder>/<name>.parquet`."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return balance_partitions(df) if balance else df
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def columns_by_name(df: DataFrame, schema: T.StructType) -> list[Column]:
+    """The fields of `schema` taken from the columns of the same name, ignoring case.
+
+    A text that doesn't fit its type and a field without a column are null.
+    """
+    found = {c.lower(): c for c in df.columns}
+    return [
+        (F.col(f"`{found[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in found else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ]
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -43,11 +46,14 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Trips from CSV with a header line, typed by `schema` or by inference.
 
+    With a schema, columns are found by the names in the header, in any order and case.
     Inference costs an extra pass over the file; pass a schema for large inputs.
     """
     reader = spark.read.option("header", "true")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    text = reader.csv(path)
+    return text.select(*columns_by_name(text, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema))
 
 
 def _is_missing_path(err: AnalysisException) -> bool:

@@ -18,7 +18,8 @@ from meterflow.functions.rounding import exact_mean, exact_sum
 from meterflow.operators.cleaning import clean_trips
 from meterflow.operators.enrich import enrich_trips
 from meterflow.sources.feed import FEED_TEXT_SCHEMA, LANDING_COLUMNS, scan_csv_feed
-from meterflow.sources.store import DATE_COLUMN, read_store
+from meterflow.sources.store import DATE_COLUMN, path_exists, read_store, written_by_stream
+from meterflow.sources.tables import columns_by_name
 
 
 def feed_stream(
@@ -26,26 +27,30 @@ def feed_stream(
     folder: str,
     file_glob: str = "*",
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1_000,
 ) -> DataFrame:
     """The landed feed as a stream of text rows.
 
+    `folder` is a folder of files or a single one; a batch takes up to `max_files_per_trigger`.
     With ``fmt="parquet"`` the landed rows are Parquet files holding the feed
     columns; with ``fmt="csv"`` they are the delivered CSV files themselves,
     read as text with a header, and the landing columns come from each file's
     path and modification time.
     """
-    reader = spark.readStream.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Spark streams from a single file only if the path is a pattern.
+    folder = f"{folder[:-1]}[{folder[-1]}]"
+    reader = spark.readStream.option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "parquet":
         return reader.schema(FEED_TEXT_SCHEMA).parquet(folder)
     text_schema = T.StructType([f for f in FEED_TEXT_SCHEMA.fields if f.name not in LANDING_COLUMNS])
-    df = reader.option("header", "true").schema(text_schema).csv(folder)
+    # A stream needs its columns in the files' order: take it from the header of what has landed.
+    landed = spark.read.option("header", "true").option("pathGlobFilter", file_glob).csv(folder).columns
+    in_order = T.StructType([T.StructField(c, T.StringType()) for c in landed])
+    df = reader.option("header", "true").schema(in_order).csv(folder)
     return df.select(
         F.col("_metadata.file_path").alias("feed_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        *[F.col(f.name) for f in text_schema.fields],
+        *columns_by_name(df, text_schema),
     )
 
 
@@ -64,9 +69,18 @@ def stream_feed_to_store(
     """Type, clean and enrich each landed row and append it to the date-partitioned
     store. With `run_until_caught_up` the query processes everything that has
     landed, stops, and the stored rows are returned; otherwise the running
-    query is returned."""
+    query is returned.
+
+    Raises ValueError if the store holds rows that were written in batch: readers of a
+    streamed store see only the files in the stream's log, so those rows would be hidden.
+    """
+    spark = feed.sparkSession
+    if path_exists(spark, store_path) and not written_by_stream(spark, store_path):
+        raise ValueError(f"{store_path} was written in batch; stream into a store of its own")
     writer = (
         _enriched(feed, payments, settings)
+        # Rows of a date meet before they are written, so a batch makes few files for each.
+        .repartition(DATE_COLUMN, "pickup_hour")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
         .option("compression", "snappy")
@@ -76,7 +90,7 @@ def stream_feed_to_store(
     if not run_until_caught_up:
         return writer.start(store_path)
     writer.trigger(availableNow=True).start(store_path).awaitTermination()
-    return read_store(feed.sparkSession, store_path)
+    return read_store(spark, store_path)
 
 
 def hourly_demand_stream(feed: DataFrame, payments: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:

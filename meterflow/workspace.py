@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +30,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint `df` eagerly into the shared checkpoint folder and return it.
+    """Write `df` as Parquet into the shared folder and return the rows read back.
 
-    The rows are written once; every later use reads them back instead of
-    recomputing the lineage, and a lost executor costs only re-reading.
+    Every later use reads only the columns it needs instead of recomputing the
+    lineage, and a lost executor costs only re-reading.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{shared_dir(df.sparkSession)}/meterflow/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:

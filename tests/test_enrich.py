@@ -66,14 +66,16 @@ def test_summary_columns(spark):
     assert _enriched(spark, [trip()]).transform(en.trip_summary).columns == list(en.SUMMARY_COLUMNS)
 
 
-def test_salted_shuffle_lookup_equals_broadcast_lookup(spark, small):
+def test_lookup_by_shuffle_equals_lookup_by_broadcast(spark, small):
     from meterflow.operators.joins import lookup_join
 
     clean = cl.clean_trips(spark.read.parquet(f"{small}/trips.parquet"))
     dim = spark.read.parquet(f"{small}/payment_types.parquet")
-    broadcast = lookup_join(clean, dim, "payment_type")
-    salted = lookup_join(clean, dim, "payment_type", max_broadcast_rows=2, salts=4)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "_lookup_salt" in plan
-    assert salted.columns == broadcast.columns
-    assert salted.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(salted).count() == 0
+    broadcast = sorted(map(str, lookup_join(clean, dim, "payment_type").collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(map(str, lookup_join(clean, dim, "payment_type").collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert shuffled == broadcast and len(shuffled) == clean.count()

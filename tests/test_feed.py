@@ -11,7 +11,7 @@ from meterflow.streaming import feed_stream, stream_feed_to_store, stream_hourly
 
 def test_quarantine_and_ingest_partition_the_feed(spark, small, scratch):
     feed = read_table(spark, small, "trip_feed")
-    payments = read_table(spark, small, "payment_types", balance=False)
+    payments = read_table(spark, small, "payment_types")
     stored = jobs.ingest_feed(feed, payments, f"{scratch}/feed_store")
     quarantined = jobs.quarantine_feed(feed)
     assert stored.count() + quarantined.count() == feed.count()
@@ -21,7 +21,7 @@ def test_quarantine_and_ingest_partition_the_feed(spark, small, scratch):
 
 def test_merge_adds_only_new_trips_and_rerun_adds_nothing(spark, small, scratch):
     path = f"{scratch}/store"
-    payments = read_table(spark, small, "payment_types", balance=False)
+    payments = read_table(spark, small, "payment_types")
     enriched = jobs.enriched_from_tables(spark, small)
     write_partitioned_by_date(enriched, path)
     feed = read_table(spark, small, "trip_feed")
@@ -39,10 +39,10 @@ def test_merge_adds_only_new_trips_and_rerun_adds_nothing(spark, small, scratch)
 def test_stream_restart_loses_and_repeats_nothing(spark, small, scratch):
     landing = f"{scratch}/landing"
     os.makedirs(landing)
-    feed = read_table(spark, small, "trip_feed", balance=False)
+    feed = read_table(spark, small, "trip_feed")
     half = feed.where(F.col("received_at") < "2024-04-15")
     rest = feed.where(F.col("received_at") >= "2024-04-15")
-    payments = read_table(spark, small, "payment_types", balance=False)
+    payments = read_table(spark, small, "payment_types")
     half.write.parquet(f"{scratch}/part1")
     rest.write.parquet(f"{scratch}/part2")
     for i, part in enumerate(("part1", "part2")):
@@ -62,7 +62,7 @@ def test_stream_restart_loses_and_repeats_nothing(spark, small, scratch):
 def test_landed_csv_files_read_like_the_feed_table(spark, root, scratch):
     from meterflow.sources.feed import read_landed_csv, scan_csv_feed
 
-    feed = read_table(spark, f"{root}/odd", "trip_feed", balance=False)
+    feed = read_table(spark, f"{root}/odd", "trip_feed")
     text_cols = [c for c in feed.columns if c not in ("feed_file", "received_at")]
     landing = f"{scratch}/landing_csv"
     # The writer must keep padding as delivered; Spark's CSV writer trims it by default.
@@ -73,6 +73,6 @@ def test_landed_csv_files_read_like_the_feed_table(spark, root, scratch):
     assert batch.count() == feed.count()
     assert batch.exceptAll(expected).count() == 0 and expected.exceptAll(batch).count() == 0
     stream = feed_stream(spark, landing, "*.csv", fmt="csv")
-    stored = stream_feed_to_store(stream, read_table(spark, f"{root}/odd", "payment_types", balance=False),
+    stored = stream_feed_to_store(stream, read_table(spark, f"{root}/odd", "payment_types"),
                                   f"{scratch}/csv_store", f"{scratch}/csv_ckpt")
     assert stored.where(F.col("feed_file").endswith(".csv")).count() == stored.count() > 0
