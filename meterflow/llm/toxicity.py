@@ -21,7 +21,7 @@ from meterflow.llm.texts import sampled_rows, utf8
 SAMPLE_DOCS, SAMPLE_CHARS = 2_000, 6_000_000
 GRAM_BYTES = 5
 WEIGHT_BITS = 18
-ROUNDS, RATE, SHRINK = 60, 0.2, 2e-5
+ROUNDS, RATE, SHRINK = 120, 0.2, 2e-5
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
