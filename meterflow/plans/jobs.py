@@ -54,7 +54,7 @@ from meterflow.sources.tables import (
     read_table,
     scan_auto_source,
 )
-from meterflow.workspace import materialize
+from meterflow.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -243,7 +243,7 @@ def segment_trips(enriched: DataFrame, params: SegmentationParams = Segmentation
     population = seg.clustering_population(enriched, params)
     # The features feed six fits and their scores: write them once, and take the scaling
     # statistics from what is written, so the trips are read once.
-    standardized = seg.standardize_features(materialize(seg.assemble_features(population)))
+    standardized = seg.standardize_features(materialize(spread(seg.assemble_features(population))))
     sweep = seg.kmeans_sweep(standardized, params)
     sweep_table = sweep.table
     best = seg.select_best_k(sweep_table, params.fallback_k)
@@ -281,7 +281,7 @@ def split_for_training(enriched: DataFrame, params: ForestParams = ForestParams(
     the random draw is fixed: both parts read the same tagged rows, even if an
     executor is lost and its partitions are recomputed."""
     assembled = fm.assemble_regression_features(fm.regression_population(enriched, params))
-    split = materialize(fm.train_test_split(assembled, params))
+    split = materialize(fm.train_test_split(spread(assembled), params))
     log.info("fare model: %s training rows, %s test rows", *fm.split_counts(split).select("train_count", "test_count").first())
     return split
 

@@ -29,6 +29,12 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The rows in as many parts as the session's shuffles have, for work that goes over
+    them many times, however few files they came from."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` as Parquet into the shared folder and return the rows read back.
 
