@@ -71,8 +71,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, smoothing: fl
     # The table of rates has a row for each source; Spark broadcasts it if its files are small.
     rates = source_rates(docs, weights, smoothing).withColumnRenamed("source", "_source")
     draw = (F.xxhash64("doc_id", "text", F.lit(seed)).bitwiseAND((1 << 53) - 1) + 0.5) / float(1 << 53)
-    drawn = docs.join(rates, docs["source"].eqNullSafe(rates["_source"])).withColumn("_draw", draw)
-    count = F.col("low") + F.size(F.filter("steps", lambda chance: chance <= F.col("_draw")))
+    drawn = docs.withColumn("_draw", draw).join(rates, docs["source"].eqNullSafe(rates["_source"]))
+    # The steps below the draw are those before it in order. A lambda over both sides of the
+    # join would say the same, but the optimizer may move it to a side that lacks the draw.
+    below = F.array_position(F.sort_array(F.array_append("steps", F.col("_draw"))), F.col("_draw")) - 1
+    count = F.col("low") + below
     copies = drawn.withColumn("_count", count.cast("int")).where("_count > 0")
     order = F.xxhash64("doc_id", "copy", F.xxhash64("text"), F.lit(seed + 1))
     return (
