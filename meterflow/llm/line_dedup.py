@@ -31,11 +31,12 @@ _MARK = "\x01"
 def cut_lines(text: Column) -> Column:
     """The lines of a text; `join_lines` undoes it.
 
-    A line ends with a line break, with a full stop and a space, and before a capitalised
-    word: so a passage put into the middle of a paragraph still begins a line of its own.
+    A line ends with a line break, with a full stop or a comma and a space, and before a
+    capitalised word: so a passage put into the middle of a paragraph, or one that begins in
+    the middle of a sentence, soon begins a line of its own.
     """
     marked = F.replace(F.replace(text, F.lit("\n"), F.lit(f"\n {_MARK}")), F.lit(". "), F.lit(f". {_MARK}"))
-    return F.split(marked, rf" (?=[{_MARK}\p{{Lu}}])", -1)
+    return F.split(marked, rf" (?=[{_MARK}\p{{Lu}}])|(?<=,) ", -1)
 
 
 def join_lines(lines: Column) -> Column:

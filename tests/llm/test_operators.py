@@ -171,6 +171,17 @@ def test_repeated_passages_go_but_the_first(spark):
     assert line_dedup.delete_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_a_passage_taken_from_mid_sentence_goes(spark):
+    first = ("Before dawn, when the last lamps went out, the old ferry left the quay with nine people and a dog on board, "
+             "slowly at first, then faster as the tide took hold, past the grey walls of the fort, past the empty market, "
+             "and out to where the water turned from brown to green, which nobody on board had ever seen before.")
+    words = first.split()
+    rows = [(1, first), (2, f"some other text has here {' '.join(words[2:-3])} nothing more to say")]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert found[0].text == first and len(found[1].text) < len(first) / 3
+    assert found[1].text.startswith("some other text has here") and found[1].text.endswith("nothing more to say")
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     draw = random.Random(1)
     for _ in range(200):
