@@ -17,14 +17,15 @@ from meterflow.llm.texts import stored
 #: Bytes that a repeated run of lines has at least: some thirty words.
 LEAST_BYTES = 160
 WINDOW = 3
-#: A line this long is a fingerprint by itself. So any run that is long enough has one.
-LONG_LINE = 64
+#: A line this long is a fingerprint by itself. A run of `LEAST_BYTES` has a whole window of
+#: lines or, if it has fewer, one this long: so any run that is long enough has a fingerprint.
+LONG_LINE = LEAST_BYTES // (WINDOW - 1) - 1
 #: How many lines a match is extended beyond its outermost fingerprints. Within a run there is
 #: one in every `WINDOW` lines, so this bounds the work on long documents, not the run.
 AROUND = 30
 #: Names the rows of a document: its id (the last one if null) and the hash of its text.
 _KEY = ["_doc", "_text"]
-#: Put where a line begins that has no capital; no text has this control character.
+#: Put after a line break; no text has this control character.
 _MARK = "\x01"
 
 
@@ -35,12 +36,13 @@ def cut_lines(text: Column) -> Column:
     capitalised word: so a passage put into the middle of a paragraph, or one that begins in
     the middle of a sentence, soon begins a line of its own.
     """
-    marked = F.replace(F.replace(text, F.lit("\n"), F.lit(f"\n {_MARK}")), F.lit(". "), F.lit(f". {_MARK}"))
-    return F.split(marked, rf" (?=[{_MARK}\p{{Lu}}])|(?<=,) ", -1)
+    marked = F.replace(text, F.lit("\n"), F.lit(f"\n {_MARK}"))
+    return F.split(marked, rf" (?:(?=[{_MARK}\p{{Lu}}])|(?<=[.,] ))", -1)
 
 
 def join_lines(lines: Column) -> Column:
-    return F.replace(F.replace(F.array_join(lines, " "), F.lit(f"\n {_MARK}"), F.lit("\n")), F.lit(_MARK), F.lit(""))
+    joined = F.array_join(lines, " ")
+    return F.replace(F.replace(joined, F.lit(f"\n {_MARK}"), F.lit("\n")), F.lit(_MARK), F.lit(""))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -72,7 +74,13 @@ def _fingerprints(lines: DataFrame, window: int, long_line: int) -> DataFrame:
         and not (get(hashes, i - 1) <=> hashes[i])
         and (sizes[i] >= {long_line} or {" or ".join(f"({w})" for w in windows)}))"""
     return lines.select(*_KEY, "hashes", "sizes", F.explode(F.expr(chosen)).alias("place")).selectExpr(
-        *_KEY, "place", "hashes[place] as hash", "hash(get(hashes, place - 1)) as before", "hash(get(hashes, place + 1)) as after", "sizes[place] as size"
+        *_KEY,
+        "place",
+        "hashes[place] as hash",
+        # Two bytes of the neighbours are enough for a first look, and cheaper to shuffle.
+        "hash(get(hashes, place - 1)) & 65535 as before",
+        "hash(get(hashes, place + 1)) & 65535 as after",
+        "sizes[place] as size",
     )
 
 
@@ -94,27 +102,34 @@ def repeated_runs(lines: DataFrame, least_bytes: int = LEAST_BYTES, window: int
         .groupBy(*_KEY, "doc0", "text0", "shift")
         .agg(F.collect_set("place").alias("places"))
     )
-    equal = "get(hashes, i) = get(hashes0, i - shift)"
+    equal = "get(hashes, i - low) = get(hashes0, i - shift)"
     runs = f"""aggregate(sequence(low, high),
         struct(-1 as start, 0 as size, cast(array() as array<struct<start: int, end: int>>) as runs),
         (s, i) -> case
             when i < high and {equal}
-                then struct(if(s.start < 0, i, s.start) as start, s.size + sizes[i] + 1 as size, s.runs as runs)
+                then struct(if(s.start < 0, i, s.start) as start, s.size + sizes[i - low] + 1 as size, s.runs as runs)
             when s.start < 0 then s
             when s.size >= {least_bytes}
                 then struct(-1 as start, 0 as size, array_append(s.runs, struct(s.start as start, i as end)) as runs)
             else struct(-1 as start, 0 as size, s.runs as runs) end,
         s -> s.runs)"""
     earlier = lines.selectExpr("_doc as doc0", "_text as text0", "hashes as hashes0")
-    return (
+    # Of a document with many matches, each takes along only the lines around it.
+    around = (
         matches.join(lines, _KEY)
-        .join(earlier, ["doc0", "text0"])
         .withColumns(
             {
                 "low": F.expr(f"greatest(array_min(places) - {AROUND}, 0)"),
                 "high": F.expr(f"least(array_max(places) + {AROUND}, size(hashes))"),
             }
         )
+        .selectExpr(
+            *_KEY, "doc0", "text0", "shift", "low", "high",
+            "slice(hashes, low + 1, high - low) as hashes", "slice(sizes, low + 1, high - low) as sizes",
+        )
+    )
+    return (
+        around.join(earlier, ["doc0", "text0"])
         .select(*_KEY, F.explode(F.expr(runs)).alias("run"))
         .groupBy(*_KEY)
         .agg(F.collect_set("run").alias("runs"))
