@@ -1,10 +1,11 @@
-"""Delete passages that repeat across documents: winnowing over lines.
-
-Each text is cut into lines and each line is hashed. In every window of `WINDOW` lines the
-one with the least hash is a fingerprint, so two texts that share a whole window share a
-fingerprint. A fingerprint is matched with its first occurrence in the corpus; from there
-the match is extended line by line both ways, and a run of equal lines that is long enough
-is deleted where it occurs later. All of it is DataFrame operations.
+"""Delete passages that repeat across documents: runs of whole lines that occur earlier.
+
+Each text is cut into lines and each line is hashed. A passage is a run of lines with at
+least `LEAST_BYTES` bytes. Every passage that would fall short of that without its first or
+without its last line gets a hash over all its lines. These shortest passages cover any
+longer one line by line, so a repeat is found wherever its first occurrence is, with no
+other text to compare: a shortest passage is deleted if its hash occurs earlier in the
+corpus. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -16,13 +17,6 @@ from meterflow.llm.texts import stored
 
 #: Bytes that a repeated run of lines has at least: some thirty words.
 LEAST_BYTES = 160
-WINDOW = 3
-#: A line this long is a fingerprint by itself. A run of `LEAST_BYTES` has a whole window of
-#: lines or, if it has fewer, one this long: so any run that is long enough has a fingerprint.
-LONG_LINE = LEAST_BYTES // (WINDOW - 1) - 1
-#: How many lines a match is extended beyond its outermost fingerprints. Within a run there is
-#: one in every `WINDOW` lines, so this bounds the work on long documents, not the run.
-AROUND = 30
 #: Names the rows of a document: its id (the last one if null) and the hash of its text.
 _KEY = ["_doc", "_text"]
 #: Put after a line break; no text has this control character.
@@ -51,106 +45,91 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """For each document the hashes and the sizes in bytes of its lines, in two arrays."""
-    bare = F.transform(cut_lines(F.coalesce("text", F.lit(""))), lambda line: F.btrim(line, F.lit(f" \t\r\n{_MARK}")))
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(f" \t\r\n{_MARK}"))
+
+
+def _hashed_lines(docs: DataFrame, least_bytes: int) -> DataFrame:
+    """For each document two arrays over its lines, blank ones left out: `hashes`, and `spans`,
+    how many lines the shortest passage from this line on has (0 if the text ends before)."""
+    bare = F.filter(F.transform(cut_lines(F.coalesce("text", F.lit(""))), _bare), lambda line: line != "")
+    # One long counts bytes in its upper half and lines in its lower half.
+    enough = f"{least_bytes << 32}L"
+    span = lambda most: f"""aggregate(slice(sizes, i + 1, {most}), 0L,
+        (sum, size) -> if(sum < {enough}, sum + shiftleft(bigint(least(size + 1, {least_bytes})), 32) + 1L, sum),
+        sum -> if(sum >= {enough}, int(sum & 4294967295L), null))"""
+    # Few lines are nearly always enough; a line with its end has two bytes at least.
+    spans = f"transform(sizes, (x, i) -> coalesce({span(8)}, {span(least_bytes // 2 + 1)}, 0))"
     return (
         _keyed(docs.select("doc_id", "text"))
         .select(*_KEY, bare.alias("lines"))
         .select(*_KEY, F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("lines", F.octet_length).alias("sizes"))
+        .select(*_KEY, "hashes", F.expr(spans).alias("spans"))
     )
 
 
-def _fingerprints(lines: DataFrame, window: int, long_line: int) -> DataFrame:
-    """(document, place, hash, lines next to it, size) of each chosen line.
-
-    Of equal lines in a row only the first is chosen, and an empty line never is.
-    """
-    not_above = lambda step: f"hashes[i] <= coalesce(get(hashes, i + {step}), hashes[i])"
-    windows = [
-        " and ".join(not_above(start + k) for k in range(window) if start + k) or "true" for start in range(1 - window, 1)
-    ]
-    chosen = f"""filter(sequence(0, size(hashes) - 1), i -> sizes[i] > 0
-        and not (get(hashes, i - 1) <=> hashes[i])
-        and (sizes[i] >= {long_line} or {" or ".join(f"({w})" for w in windows)}))"""
-    return lines.select(*_KEY, "hashes", "sizes", F.explode(F.expr(chosen)).alias("place")).selectExpr(
-        *_KEY,
-        "place",
-        "hashes[place] as hash",
-        # Two bytes of the neighbours are enough for a first look, and cheaper to shuffle.
-        "hash(get(hashes, place - 1)) & 65535 as before",
-        "hash(get(hashes, place + 1)) & 65535 as after",
-        "sizes[place] as size",
+def _shortest_passages(lines: DataFrame) -> DataFrame:
+    """(document, place, length, hash) of each passage that is too short without its first or
+    without its last line."""
+    # From one line on these end anywhere before the shortest passage from the next line does.
+    longest = "if(get(spans, place + 1) > 0, get(spans, place + 1), size(hashes) - place)"
+    return (
+        lines.select(*_KEY, "hashes", "spans", F.posexplode("spans").alias("place", "span"))
+        .where("span > 0")
+        .select(*_KEY, "hashes", "place", F.explode(F.expr(f"sequence(span, greatest(span, {longest}))")).alias("length"))
+        .selectExpr(*_KEY, "place", "length", "xxhash64(slice(hashes, place + 1, length)) as hash")
     )
 
 
-def repeated_runs(lines: DataFrame, least_bytes: int = LEAST_BYTES, window: int = WINDOW, long_line: int = LONG_LINE) -> DataFrame:
-    """For each document with later repeats: `runs`, the (start, end) lines to delete."""
-    prints = _fingerprints(lines, window, long_line)
-    first = (
-        prints.groupBy("hash")
-        .agg(F.min(F.struct(*_KEY, "place", "before", "after")).alias("first"), F.count("*").alias("n"))
+def repeated_runs(lines: DataFrame) -> DataFrame:
+    """For each document with later repeats: `runs`, the (start, end) lines to delete, in order
+    and apart from each other. Blank lines are not counted."""
+    passages = _shortest_passages(lines)
+    first = stored(
+        passages.groupBy("hash")
+        .agg(F.min(F.struct(*_KEY, "place")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("hash", "first")
-    )
-    # A lone line that is too short to go needs an equal neighbour to be worth a closer look.
-    matches = (
-        prints.join(first, "hash")
-        .where("struct(_doc, _text, place) > struct(first._doc, first._text, first.place)")
-        .where((F.col("size") >= least_bytes) | F.expr("before = first.before or after = first.after"))
-        .selectExpr(*_KEY, "first._doc as doc0", "first._text as text0", "place - first.place as shift", "place")
-        .groupBy(*_KEY, "doc0", "text0", "shift")
-        .agg(F.collect_set("place").alias("places"))
-    )
-    equal = "get(hashes, i - low) = get(hashes0, i - shift)"
-    runs = f"""aggregate(sequence(low, high),
-        struct(-1 as start, 0 as size, cast(array() as array<struct<start: int, end: int>>) as runs),
-        (s, i) -> case
-            when i < high and {equal}
-                then struct(if(s.start < 0, i, s.start) as start, s.size + sizes[i - low] + 1 as size, s.runs as runs)
-            when s.start < 0 then s
-            when s.size >= {least_bytes}
-                then struct(-1 as start, 0 as size, array_append(s.runs, struct(s.start as start, i as end)) as runs)
-            else struct(-1 as start, 0 as size, s.runs as runs) end,
-        s -> s.runs)"""
-    earlier = lines.selectExpr("_doc as doc0", "_text as text0", "hashes as hashes0")
-    # Of a document with many matches, each takes along only the lines around it.
-    around = (
-        matches.join(lines, _KEY)
-        .withColumns(
-            {
-                "low": F.expr(f"greatest(array_min(places) - {AROUND}, 0)"),
-                "high": F.expr(f"least(array_max(places) + {AROUND}, size(hashes))"),
-            }
-        )
-        .selectExpr(
-            *_KEY, "doc0", "text0", "shift", "low", "high",
-            "slice(hashes, low + 1, high - low) as hashes", "slice(sizes, low + 1, high - low) as sizes",
-        )
+        .select("hash", "first"),
+        "first-passages",
     )
+    # Sorted by start, the passages of a document are also sorted by end.
+    starts = "filter(found, (x, i) -> i = 0 or x.start > get(found, i - 1).end).start"
+    ends = "filter(found, (x, i) -> i = size(found) - 1 or get(found, i + 1).start > x.end).end"
     return (
-        around.join(earlier, ["doc0", "text0"])
-        .select(*_KEY, F.explode(F.expr(runs)).alias("run"))
+        passages.join(first, "hash")
+        .where("struct(_doc, _text, place) > first")
         .groupBy(*_KEY)
-        .agg(F.collect_set("run").alias("runs"))
+        .agg(F.collect_set(F.expr("struct(place as start, place + length as end)")).alias("found"))
+        .withColumn("found", F.array_sort("found"))
+        .select(*_KEY, F.expr(f"cast(arrays_zip({starts}, {ends}) as array<struct<start: int, end: int>>)").alias("runs"))
     )
 
 
-def delete_repeated_lines(docs: DataFrame, least_bytes: int = LEAST_BYTES, window: int = WINDOW, long_line: int = LONG_LINE) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """Documents without the passages that an earlier document, or the same one, has already.
 
     A passage is a run of whole lines with at least `least_bytes` bytes in all; white space
-    around lines doesn't count. Earlier means a smaller doc_id, then an earlier place; a null
-    id comes last. The first occurrence always stays. Every row is kept, even if its text
-    becomes empty; `n_chars`, where there is one, is set to the new length. A null text stays
-    null. Rows that repeat a whole document with its id count as one and stay alike.
+    around lines and blank lines don't count, and blank lines after a passage go with it.
+    Earlier means a smaller doc_id, then an earlier place; a null id comes last. The first
+    occurrence always stays; where lines repeat without a break, such as one line many times
+    in a row, that is the first of each. Every row is kept, even if its text becomes empty;
+    `n_chars`, where there is one, is set to the new length. A null text stays null. Rows that
+    repeat a whole document with its id count as one and stay alike.
     """
-    lines = stored(_hashed_lines(docs), "line-hashes")
-    runs = stored(repeated_runs(lines, least_bytes, window, long_line), "repeated-runs")
-    outside = lambda line, i: ~F.exists("runs", lambda run: (i >= run["start"]) & (i < run["end"]))
-    kept = join_lines(F.filter(cut_lines(F.col("text")), outside))
+    lines = stored(_hashed_lines(docs, least_bytes), "line-hashes")
+    runs = stored(repeated_runs(lines), "repeated-runs")
     found = F.col("runs").isNotNull()
-    cut = _keyed(docs).join(runs, _KEY, "left").withColumn("text", F.when(found, kept).otherwise(F.col("text")))
+    # `_at` tells where the lines that are not blank stand among all lines.
+    before = "if(k = 0, 0, coalesce(get(_at, get(runs, k - 1).end), size(_lines)))"
+    after = "case when k = size(runs) then size(_lines) when get(runs, k).start = 0 then 0 else get(_at, get(runs, k).start) end"
+    kept = F.expr(f"flatten(transform(sequence(0, size(runs)), k -> slice(_lines, {before} + 1, {after} - {before})))")
+    cut = (
+        _keyed(docs)
+        .join(runs, _KEY, "left")
+        .withColumn("_lines", F.when(found, cut_lines(F.col("text"))))
+        .withColumn("_at", F.filter(F.transform("_lines", lambda line, i: F.when(_bare(line) != "", i)), lambda i: i.isNotNull()))
+        .withColumn("text", F.when(found, join_lines(kept)).otherwise(F.col("text")))
+    )
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(found, length).otherwise(F.col("n_chars")))

@@ -182,6 +182,15 @@ def test_a_passage_taken_from_mid_sentence_goes(spark):
     assert found[1].text.startswith("some other text has here") and found[1].text.endswith("nothing more to say")
 
 
+def test_lines_that_repeat_without_a_break_go_but_the_first(spark):
+    block = "Read more\n" * 500
+    rows = [(1, f"Top of the page\n{block}End of the page"), (2, f"Another page\n{block}"), (3, "Read more\n" * 10)]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [r.text.split() for r in found] == [
+        "Top of the page Read more End of the page".split(), ["Another", "page"], ["Read", "more"] * 10
+    ]
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     draw = random.Random(1)
     for _ in range(200):
