@@ -191,6 +191,34 @@ def test_lines_that_repeat_without_a_break_go_but_the_first(spark):
     ]
 
 
+def test_a_passage_goes_though_its_sentences_occur_apart_before(spark):
+    a = "The old ferry crosses the wide bay each morning with nine people and a dog on board. "
+    b = "Nobody on the far shore has ever asked where all of them go after the market closes. "
+    rows = [(1, f"One. {a}Two."), (2, f"Three. {b}Four."), (3, f"Five. {a}{b}Six."), (4, f"Seven. {a}{b}Eight.")]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [rows[0][1], rows[1][1], rows[2][1], "Seven. Eight."]
+
+
+def test_deleted_lines_equal_those_of_all_runs(spark):
+    draw = random.Random(5)
+    lines = [f"{c}{'x' * draw.choice([3, 20, 50, 90, 170])}" for c in "abcdefgh"]
+    texts = [[draw.choice(lines) for _ in range(draw.randint(1, 14))] for _ in range(60)]
+    seen, expected = set(), []
+    for text in texts:
+        gone = set()
+        for end in range(1, len(text) + 1):
+            for start in range(end):
+                run = tuple(text[start:end])
+                if sum(len(x) + 1 for x in run) >= line_dedup.LEAST_BYTES:
+                    if run in seen or any(tuple(text[i : i + len(run)]) == run for i in range(start)):
+                        gone |= set(range(start, end))
+        seen |= {tuple(text[i:j]) for j in range(len(text) + 1) for i in range(j)}
+        expected.append([x for i, x in enumerate(text) if i not in gone])
+    df = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = line_dedup.delete_repeated_lines(df).orderBy("doc_id").collect()
+    assert [r.text.split() for r in found] == expected and 0 < sum(map(len, expected)) < sum(map(len, texts))
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     draw = random.Random(1)
     for _ in range(200):
