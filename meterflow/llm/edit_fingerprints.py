@@ -6,12 +6,14 @@ on or stays. After an insertion or deletion the walks of two texts soon fall int
 again, so few edits mean few steps that differ (Chakraborty, Goldenberg and Koucky, 2016).
 The noted values are summed into `BITS` places and only their signs are kept; the share
 of equal bits then tells the share of equal steps. Samples of the bits form bands, which
-near texts tend to share; the whole fingerprints verify what the bands propose.
+near texts tend to share. `near_texts` searches a corpus for texts that agree in sampled
+bits, and the whole fingerprints verify what these propose.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -19,11 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.texts import utf8
+from meterflow.llm.texts import stored, utf8
 
 BITS = 256
 WORDS = BITS // 64
 BANDS, BAND_BITS = 16, 12
+#: Texts whose fingerprints differ in at most so many bits are near.
+MOST_UNEQUAL = 8
+#: Fingerprints with equal sampled bits that one task compares with the others at a time.
+_TOGETHER = 1000
 #: Steps after which the table of random values begins again.
 PERIOD = 8192
 #: A shorter text is walked through several times, so that each bit rests on many steps.
@@ -127,6 +133,48 @@ def shared_bands(a: Column, b: Column) -> Column:
     return sum(same[1:], same[0])
 
 
+def _sampled_bits(bits: Column, most_unequal: int) -> Column:
+    """Hashes of samples of the bits, of which near fingerprints share one at least.
+
+    The bits are dealt into `most_unequal` + 2 parts. So many unequal bits leave two parts
+    equal, whichever they are in; each two parts are a sample.
+    """
+    parts = np.array_split(np.random.default_rng(BITS).permutation(BITS), most_unequal + 2)
+    samples = []
+    for band, pair in enumerate(combinations(parts, 2)):
+        chosen = np.isin(np.arange(BITS), np.concatenate(pair))
+        masks = np.packbits(chosen, bitorder="little").view(np.int64).tolist()
+        samples.append(F.xxhash64(F.lit(band), *[bits[i].bitwiseAND(F.lit(m)) for i, m in enumerate(masks)]))
+    return F.array(*samples)
+
+
+def near_texts(docs: DataFrame, most_unequal: int = MOST_UNEQUAL) -> DataFrame:
+    """Links (doc_id, near_id, likeness) between documents with near fingerprints.
+
+    Of documents with equal fingerprints the one with the least doc_id stands for all, and the
+    others are linked to it. Among those that stand for themselves or others, every two whose
+    fingerprints differ in at most `most_unequal` bits are linked, the greater id first; none
+    is missed. Rows without a doc_id are left out, as no link could name them.
+    """
+    named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    prints = stored(add_fingerprints(named, {"text": "bits"}), "edit-fingerprints")
+    least = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("near_id")), "distinct-fingerprints")
+    keyed = least.select("near_id", "bits", F.explode(_sampled_bits(F.col("bits"), most_unequal)).alias("key"))
+    # Where many agree in a sample, several tasks share them: each takes a part of one side.
+    hot = keyed.groupBy("key").agg(F.ceil(F.count("*") / _TOGETHER).cast("int").alias("tasks")).where("tasks > 1")
+    spread = keyed.join(F.broadcast(hot), "key", "left").withColumn("tasks", F.coalesce("tasks", F.lit(1)))
+    one = spread.select("key", F.expr("pmod(xxhash64(bits), tasks)").cast("int").alias("task"), F.col("near_id").alias("doc_id"), F.col("bits").alias("own"))
+    other = spread.select("key", F.explode(F.expr("sequence(0, tasks - 1)")).alias("task"), "near_id", "bits")
+    unequal = sum(F.bit_count(F.col("own")[i].bitwiseXOR(F.col("bits")[i])) for i in range(WORDS))
+    near = (
+        one.join(other, ["key", "task"])
+        .where((F.col("doc_id") > F.col("near_id")) & (unequal <= most_unequal))
+        .select("doc_id", "near_id", likeness(F.col("own"), F.col("bits")).alias("likeness"))
+    )
+    same = prints.join(least, "bits").where("doc_id <> near_id").select("doc_id", "near_id", F.lit(1.0).alias("likeness"))
+    return near.union(same).distinct()
+
+
 def with_next_text(docs: DataFrame, ranges: int | None = None) -> tuple[DataFrame, Window]:
     """(doc_id, text, next_text) in order of doc_id, the first text following the last.
 

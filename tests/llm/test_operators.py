@@ -90,6 +90,26 @@ def test_edited_text_and_likeness(spark, docs):
     assert (same[0] == same[2]).all() and not same[1].any() and not same[3].any()
 
 
+def test_near_texts_are_those_of_all_pairs(spark, monkeypatch):
+    texts = {i: prose("en", 300, i) for i in range(0, 60, 3)}
+    for i in list(texts):  # a copy, and a text with another last word, far from it by id
+        texts |= {1001 + i: texts[i], 2002 + i: texts[i].rsplit(" ", 1)[0] + " harbour"}
+    ids = sorted(texts)
+    prints = edit_fingerprints.walk(pa.array([texts[i] for i in ids])).view(np.uint64)
+    least = {}
+    for i, bits in zip(ids, map(tuple, prints.tolist()), strict=True):
+        least.setdefault(bits, i)
+    expected = {(i, least[tuple(b)]) for i, b in zip(ids, prints.tolist(), strict=True)} - {(i, i) for i in ids}
+    for a, i in least.items():
+        expected |= {(i, j) for b, j in least.items() if i > j and sum((x ^ y).bit_count() for x, y in zip(a, b, strict=True)) <= 8}
+    df = spark.createDataFrame([*texts.items(), (None, texts[0])], "doc_id bigint, text string")
+    for together in (1000, 1):
+        monkeypatch.setattr(edit_fingerprints, "_TOGETHER", together)
+        found = [(r.doc_id, r.near_id) for r in edit_fingerprints.near_texts(df).collect()]
+        assert len(found) == len(expected) and set(found) == expected
+    assert {(1001 + i, i) for i in range(0, 60, 3)} <= expected and any(i > 2000 for i, _ in expected)
+
+
 def plain_simhash(text: str | None) -> int:
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
