@@ -115,8 +115,12 @@ def _forest(pairs: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _meet(keys: np.ndarray, prints: np.ndarray, radius: int) -> np.ndarray:
-    """Verified pairs of fingerprints that share a value, given all rows of some keys."""
+def _meet(keys: np.ndarray, prints: np.ndarray, radius: int, max_distance: int) -> np.ndarray:
+    """Verified pairs of fingerprints that share a value, given all rows of some keys.
+
+    Of two that are an odd `max_distance` apart, one is closer to the value they share than
+    `radius`. All that share the value are near enough to this one, so it comes first.
+    """
     low = np.uint64((1 << KEY_BITS) - 1)
     spent = np.bitwise_count((prints & low) ^ keys)
     values, owners = [], []
@@ -133,19 +137,20 @@ def _meet(keys: np.ndarray, prints: np.ndarray, radius: int) -> np.ndarray:
     at = np.minimum(np.searchsorted(shared, value), len(shared) - 1)
     hit = np.flatnonzero(shared[at] == value)
     group, member = at[hit], prints[owner[hit]]
-    order = np.lexsort((member, group))
+    far = np.bitwise_count(shared[group] ^ member) > max_distance - radius
+    order = np.lexsort((member, far, group))
     group, member = group[order], member[order]
     starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-    least = np.repeat(member[starts], np.diff(np.append(starts, len(group))))
-    pairs = np.unique(np.stack([least, member], axis=1)[least != member], axis=0)
-    return pairs[np.bitwise_count(pairs[:, 0] ^ pairs[:, 1]) <= 2 * radius]
+    first = np.repeat(member[starts], np.diff(np.append(starts, len(group))))
+    pairs = np.unique(np.stack([first, member], axis=1)[first != member], axis=0)
+    return pairs[np.bitwise_count(pairs[:, 0] ^ pairs[:, 1]) <= max_distance]
 
 
 def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Edges (a, b) that connect all distinct `bits` within `max_distance` of each other.
 
     No pair is missed, but not every pair is listed: fingerprints that meet at a value are
-    linked to the least of them, and each task gives out no more edges than it takes to
+    linked to one of them, and each task gives out no more edges than it takes to
     connect what it has linked. An odd distance is searched with the next even one's values.
     """
     radius = (max_distance + 1) // 2
@@ -156,8 +161,7 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) ->
         found, keys, prints = np.zeros((0, 2), np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
 
         def settle(keys: np.ndarray, prints: np.ndarray, found: np.ndarray) -> np.ndarray:
-            pairs = _meet(keys, prints, radius)
-            pairs = pairs[np.bitwise_count(pairs[:, 0] ^ pairs[:, 1]) <= max_distance]
+            pairs = _meet(keys, prints, radius, max_distance)
             return _forest(np.concatenate([found, pairs])) if len(pairs) else found
 
         for batch in batches:

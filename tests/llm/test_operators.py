@@ -148,6 +148,12 @@ def test_simhash_groups_equal_those_of_all_pairs(spark, docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_simhash_links_at_an_odd_distance(spark):
+    prints = spark.createDataFrame([(4,), (10,), (12,), (14,)], "bits bigint")
+    found = connected_components(simhash.linked_fingerprints(prints, 1)).collect()
+    assert {(r.node, r.component) for r in found} == {(10, 4), (12, 4), (14, 4)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     permuter = pseudonyms.Permuter(b"test")
     assert len({permuter.permute(i, 1000, "t") for i in range(1000)}) == 1000
