@@ -182,12 +182,12 @@ def saved_report_numbers(spark: SparkSession, out_dir: str) -> DataFrame:
     return reduce(DataFrame.union, parts).select("report", "key", "x.*")
 
 
-def current_store(spark: SparkSession, trips_path: str, build: Callable[[], DataFrame], folder: str) -> str:
-    """The path of the stored dataset for the trips as they are now.
+def current_store(spark: SparkSession, sources: list[str], build: Callable[[], DataFrame], folder: str) -> str:
+    """The path of the stored dataset for its source tables as they are now.
 
     It is named after the path, size and time of every source file, so it is written once and
     again only when a file has changed."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(trips_path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sources)
     state = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
     path = _join(folder, f"{STORE}-{state}")
     if not path_exists(spark, f"{path}/_SUCCESS"):

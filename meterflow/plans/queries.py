@@ -61,10 +61,9 @@ def _fresh_dir(spark, name, folder):
 
 
 def _current_store(spark, folder):
-    """The store of the enriched trips, written only if the trips have changed since."""
-    return jobs.current_store(
-        spark, f"{folder}/trips.parquet", lambda: _enriched(spark, folder), job_dir(spark, "current_store", folder)
-    )
+    """The store of the enriched trips, written only if the trips or the payment labels have changed since."""
+    sources = [f"{folder}/trips.parquet", f"{folder}/payment_types.parquet"]
+    return jobs.current_store(spark, sources, lambda: _enriched(spark, folder), job_dir(spark, "current_store", folder))
 
 
 def _stored(spark, folder, name):

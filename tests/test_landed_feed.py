@@ -85,6 +85,15 @@ def test_the_store_is_written_again_only_for_changed_trips(spark, small, scratch
     assert q._current_store(spark, scratch) != path
 
 
+def test_the_store_is_written_again_for_changed_payment_labels(spark, small, scratch):
+    os.symlink(f"{small}/trips.parquet", f"{scratch}/trips.parquet")
+    labels = spark.read.parquet(f"{small}/payment_types.parquet")
+    labels.write.parquet(f"{scratch}/payment_types.parquet")
+    path = q._current_store(spark, scratch)
+    labels.limit(0).write.mode("append").parquet(f"{scratch}/payment_types.parquet")
+    assert q._current_store(spark, scratch) != path
+
+
 def test_tip_share_counts_only_finite_tips_over_positive_fares(spark):
     from meterflow.operators.reports import tip_rate_by_payment
 
