@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, edit_fingerprints, language_id, line_dedup, mixing, pseudonyms
-from meterflow.llm import simhash, toxicity, url_filter, warc
+from meterflow.llm import collocations, decontamination, edit_fingerprints, importance, jaccard_join, language_id
+from meterflow.llm import line_dedup, mixing, pseudonyms, simhash, toxicity, url_filter, warc
 from meterflow.llm.texts import scratch_path, table
 
 #: Whose pages may be used: (verdict, host, start of the path).
@@ -82,3 +82,18 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages and list the records that the archives hold."""
     path = scratch_path(spark, "warc")
     return warc.read_pages(warc.write_pages(table(spark, folder, "pages"), path), path).drop("url", "html")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their word shingles."""
+    return jaccard_join.similar_documents(table(spark, folder, "documents"))
