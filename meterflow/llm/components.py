@@ -40,4 +40,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("node <> other")
             .distinct(),
             "edges",
+            now,
         )

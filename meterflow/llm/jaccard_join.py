@@ -108,7 +108,7 @@ def shingle_sets(docs: DataFrame, length: int, similarity: int) -> DataFrame:
         for part in slices(batches):
             code, row = _shingles(part.column("text"), length)
             often = frequencies.value[(code % np.uint64(_COUNTERS)).astype(np.int64)]
-            order = np.lexsort((code, often, row))
+            order = np.lexsort((code, row << 32 | np.minimum(often, (1 << 32) - 1)))
             code, often, row = code[order], often[order], row[order]
             new = np.ones(len(code), bool)
             new[1:] = (code[1:] != code[:-1]) | (row[1:] != row[:-1])
@@ -248,12 +248,15 @@ def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, similarity:
     the component of the documents with its set, or null. Other columns are ignored.
     """
     found = stored(shingle_sets(docs, length, similarity), "shingle-sets")
-    named = found.where("n_shingles > 0 and doc_id is not null")
-    distinct = named.groupBy("name").agg(
-        F.min("doc_id").alias("doc"), *(F.any_value(c).alias(c) for c in ("rare", "bits", "scan")), F.any_value("n_shingles").alias("n")
+    distinct = (
+        found.where("n_shingles > 0 and doc_id is not null")
+        .groupBy("name")
+        .agg(F.min("doc_id").alias("doc"), F.any_value("n_shingles").alias("n"), *(F.any_value(c).alias(c) for c in ("rare", "bits", "scan")))
     )
-    sets = stored(distinct, "distinct-sets")
+    names = stored(found.select("doc_id", "n_shingles", "name"), "set-names")
+    sets = stored(distinct, "distinct-sets", found)
     lists = stored(_shared_lists(_keys(sets, light_below(sets, similarity), similarity)), "shared-shingles")
+    sets = stored(sets.select("name", "doc", "n", "bits"), "sketches", sets)
     sketches = sets.select("doc", "n", "bits").join(lists.select("doc").distinct(), "doc", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,7 +281,7 @@ def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, similarity:
     # Of all others, every pair that is not connected yet and may be linked.
     group = connected_components(links).withColumnRenamed("node", "doc")
     apart = lists.join(sketches.select("doc", "bits"), "doc").join(group, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    apart = stored(apart.drop("pivot"), "list-members")
+    apart = stored(apart.drop("pivot"), "list-members", lists)
     open_lists = apart.groupBy("key").agg(F.max("block").alias("last"), F.min("component").alias("low"), F.max("component").alias("high"))
     left = apart.join(open_lists.where("low < high").select("key", "last"), "key")
     right = left.withColumn("with", F.explode(F.sequence(F.lit(0), "last")))
@@ -290,10 +293,10 @@ def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, similarity:
         .where(_may_link("p", "q", similarity))
         .select(F.col("p.doc").alias("a"), F.col("q.doc").alias("b"), "q.block")
     )
-    links = links.union(_links(rest, shingles, similarity))
+    links = stored(links.union(_links(rest, shingles, similarity)), "all-links", links, apart, shingles)
 
     group = connected_components(links).withColumnRenamed("node", "doc")
     classes = sets.select("name", "doc").join(group, "doc", "left").select("name", F.coalesce("component", "doc").alias("component_id"))
-    return found.join(classes, "name", "left").select(
+    return names.join(classes, "name", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from meterflow.workspace import shared_dir
 
+#: The folders that `stored` made in this process, by the DataFrame that reads them.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -23,11 +26,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/meterflow/llm/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *used: DataFrame) -> DataFrame:
     """Write `df` to the shared folder and read it back: later steps start from the
     written rows, so a lost executor costs no more than reading them again.
 
     Spark drops the shuffle files of `df` when it is written; use the result in its place.
+    `used` are results of `stored` that nothing needs any more once `df` is written: their
+    folders are deleted. The caller of an operator may delete what its result reads.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
@@ -37,7 +42,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[out] = path
+    for step in used:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(step))
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return out
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
