@@ -223,18 +223,32 @@ def _may_link(a: str, b: str, similarity: int) -> Column:
     return (100 * F.least(*sizes) >= similarity * F.greatest(*sizes)) & (apart <= sizes[0] + sizes[1] - 2 * _shared_size(a, b, similarity))
 
 
-def _links(pairs: DataFrame, shingles: DataFrame, similarity: int) -> DataFrame:
-    """Of pairs (a, b, block), those whose sets are similar enough."""
-    some = pairs.groupBy("a", "b").agg(F.min("block").alias("block"))
+def _links(pairs: DataFrame, docs: DataFrame, length: int, similarity: int) -> DataFrame:
+    """Of pairs (a, b, block), those whose sets are similar enough. Only the texts of documents in
+    these pairs are read again."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            code, row = _shingles(part.column("text"), length)
+            ends = np.append(0, np.cumsum(np.bincount(row, minlength=part.num_rows))).astype(np.int32)
+            codes = code[np.argsort(row, kind="stable")].view(np.int64)
+            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.ListArray.from_arrays(ends, codes)], names=["doc", "shingles"])
+
+    some = stored(pairs.groupBy("a", "b").agg(F.min("block").alias("block")), "pairs")
+    members = some.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(members, "doc", "left_semi")
+    sets = texts.mapInArrow(run, "doc bigint, shingles array<bigint>").select("doc", F.array_distinct("shingles").alias("shingles"))
+    sets = stored(sets, "shingles")
     # A set with very many partners is sent once for each block of them, not all of them to it.
-    first = some.select("a", "block").distinct().join(shingles.toDF("a", "first"), "a")
+    first = some.select("a", "block").distinct().join(sets.toDF("a", "first"), "a")
     shared = F.size(F.array_intersect("first", "second"))
-    return (
-        some.join(shingles.toDF("b", "second"), "b")
+    links = (
+        some.join(sets.toDF("b", "second"), "b")
         .join(first, ["a", "block"])
         .where(100 * shared >= similarity * (F.size("first") + F.size("second") - shared))
         .select("a", "b")
     )
+    return stored(links, "links", some, sets)
 
 
 def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -259,24 +273,11 @@ def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, similarity:
     sets = stored(sets.select("name", "doc", "n", "bits"), "sketches", sets)
     sketches = sets.select("doc", "n", "bits").join(lists.select("doc").distinct(), "doc", "left_semi")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            code, row = _shingles(part.column("text"), length)
-            ends = np.append(0, np.cumsum(np.bincount(row, minlength=part.num_rows))).astype(np.int32)
-            codes = code[np.argsort(row, kind="stable")].view(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.ListArray.from_arrays(ends, codes)], names=["doc", "shingles"])
-
-    members = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(sketches.select("doc"), "doc", "left_semi")
-    shingles = stored(
-        members.mapInArrow(run, "doc bigint, shingles array<bigint>").select("doc", F.array_distinct("shingles").alias("shingles")),
-        "shingles",
-    )
-
     # Each member of a list against its first one.
     near = lists.where("doc <> pivot").groupBy("doc", "pivot").agg(F.min("block").alias("block"))
     one, other = sketches.select(F.struct("n", "bits").alias("x"), "doc"), sketches.select(F.struct("n", "bits").alias("y"), F.col("doc").alias("pivot"))
     tried = near.join(one, "doc").join(other, "pivot").where(_may_link("x", "y", similarity))
-    links = stored(_links(tried.select(F.col("pivot").alias("a"), F.col("doc").alias("b"), "block"), shingles, similarity), "links")
+    links = _links(tried.select(F.col("pivot").alias("a"), F.col("doc").alias("b"), "block"), docs, length, similarity)
 
     # Of all others, every pair that is not connected yet and may be linked.
     group = connected_components(links).withColumnRenamed("node", "doc")
@@ -293,7 +294,8 @@ def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, similarity:
         .where(_may_link("p", "q", similarity))
         .select(F.col("p.doc").alias("a"), F.col("q.doc").alias("b"), "q.block")
     )
-    links = stored(links.union(_links(rest, shingles, similarity)), "all-links", links, apart, shingles)
+    late = _links(rest, docs, length, similarity)
+    links = stored(links.union(late), "links", links, late, apart)
 
     group = connected_components(links).withColumnRenamed("node", "doc")
     classes = sets.select("name", "doc").join(group, "doc", "left").select("name", F.coalesce("component", "doc").alias("component_id"))
