@@ -180,15 +180,16 @@ def _keys(sets: DataFrame, limit: int, similarity: int) -> DataFrame:
 
 
 def _shared_lists(keys: DataFrame) -> DataFrame:
-    """Keys of at least two sets, with the list's first set as `pivot` and the `block` of the list
-    that a row is in. Sets are in one random order in all lists, so few of them are pivots."""
+    """Keys of at least two sets, with the list's first set as `pivot`, the one `before` a row and
+    the `block` of the list that the row is in. Each list has a random order of its own, so a set in
+    many lists gets many partners."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "doc", "n", "place"]
-        left, first, seen = np.zeros((4, 0), np.int64), -1, 0  # the last row, its list's pivot and length so far
+        left, first, seen = np.zeros((5, 0), np.int64), -1, 0  # the last row, its list's pivot and length so far
         for batch in batches:
-            rows = np.concatenate([left, np.stack([batch.column(c).to_numpy() for c in names])], axis=1)
+            rows = np.concatenate([left, np.stack([batch.column(c).to_numpy() for c in [*names, "doc"]])], axis=1)
             same = rows[0, 1:] == rows[0, :-1]
+            rows[4, 1:][same] = rows[1, :-1][same]
             starts = np.flatnonzero(np.append(True, ~same))
             sizes = np.diff(np.append(starts, rows.shape[1]))
             pivot, at = np.repeat(rows[1, starts], sizes), np.arange(rows.shape[1]) - np.repeat(starts, sizes)
@@ -204,10 +205,11 @@ def _shared_lists(keys: DataFrame) -> DataFrame:
 
     def out(rows: np.ndarray, pivot: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
         columns = [*rows, pivot, at // _BLOCK]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc", "n", "place", "pivot", "block"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*names, "before", "pivot", "block"])
 
-    schema = "key bigint, doc bigint, n bigint, place bigint, pivot bigint, block bigint"
-    return keys.repartition("key").sortWithinPartitions("key", F.xxhash64("doc"), "doc").mapInArrow(run, schema)
+    names = ["key", "doc", "n", "place"]
+    schema = "key bigint, doc bigint, n bigint, place bigint, before bigint, pivot bigint, block bigint"
+    return keys.repartition("key").sortWithinPartitions("key", F.xxhash64("key", "doc"), "doc").mapInArrow(run, schema)
 
 
 def _shared_size(a: str, b: str, similarity: int) -> Column:
@@ -273,8 +275,9 @@ def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, similarity:
     sets = stored(sets.select("name", "doc", "n", "bits"), "sketches", sets)
     sketches = sets.select("doc", "n", "bits").join(lists.select("doc").distinct(), "doc", "left_semi")
 
-    # Each member of a list against its first one.
-    near = lists.where("doc <> pivot").groupBy("doc", "pivot").agg(F.min("block").alias("block"))
+    # Each member of a list against its first one and the one before.
+    near = lists.select("doc", F.explode(F.array("pivot", "before")).alias("pivot"), "block").where("doc <> pivot")
+    near = near.groupBy("doc", "pivot").agg(F.min("block").alias("block"))
     one, other = sketches.select(F.struct("n", "bits").alias("x"), "doc"), sketches.select(F.struct("n", "bits").alias("y"), F.col("doc").alias("pivot"))
     tried = near.join(one, "doc").join(other, "pivot").where(_may_link("x", "y", similarity))
     links = _links(tried.select(F.col("pivot").alias("a"), F.col("doc").alias("b"), "block"), docs, length, similarity)
@@ -282,7 +285,7 @@ def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, similarity:
     # Of all others, every pair that is not connected yet and may be linked.
     group = connected_components(links).withColumnRenamed("node", "doc")
     apart = lists.join(sketches.select("doc", "bits"), "doc").join(group, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    apart = stored(apart.drop("pivot"), "list-members", lists)
+    apart = stored(apart.drop("pivot", "before"), "list-members", lists)
     open_lists = apart.groupBy("key").agg(F.max("block").alias("last"), F.min("component").alias("low"), F.max("component").alias("high"))
     left = apart.join(open_lists.where("low < high").select("key", "last"), "key")
     right = left.withColumn("with", F.explode(F.sequence(F.lit(0), "last")))
