@@ -68,7 +68,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labels."""
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _part(5) == 0)
-    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(_part(5) != 0)
     model = toxicity.train_toxicity_model(docs.where("not held_out"), labels)
     return toxicity.score_toxicity(docs, model).drop("text")
 
