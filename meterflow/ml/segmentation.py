@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -16,6 +16,8 @@ from meterflow.config import CLUSTER_FEATURES, SegmentationParams
 from meterflow.functions.rounding import exact_mean
 
 VECTOR = "scaled_vector"
+SWEEP_SCHEMA = "k int, silhouette double, wssse double"
+SEGMENT_SCHEMA = "cluster int, centre array<double>, means array<double>, deviations array<double>"
 
 # Profile column for each clustering feature, in feature order.
 PROFILE_NAMES = (
@@ -29,14 +31,19 @@ PROFILE_NAMES = (
 
 
 def clustering_population(enriched: DataFrame, params: SegmentationParams = SegmentationParams()) -> DataFrame:
+    """The trips of `clustering_rows`, projected to the six features."""
+    return clustering_rows(enriched, params).select(*CLUSTER_FEATURES)
+
+
+def clustering_rows(enriched: DataFrame, params: SegmentationParams = SegmentationParams()) -> DataFrame:
     """Trips with positive distance, duration and fare per mile and a speed in
-    [min_speed, max_speed] (both ends closed), projected to the six features."""
+    [min_speed, max_speed] (both ends closed)."""
     return enriched.where(
         (F.col("trip_distance") > 0)
         & (F.col("trip_duration_min") > 0)
         & (F.col("fare_per_mile") > 0)
         & F.col("avg_speed_mph").between(params.min_speed, params.max_speed)
-    ).select(*CLUSTER_FEATURES)
+    )
 
 
 def feature_array(columns) -> Column:
@@ -54,26 +61,38 @@ def assemble_features(df: DataFrame, columns=CLUSTER_FEATURES, keep: bool = True
     return out.select(*columns, "features") if keep else out
 
 
-def standardize_features(assembled: DataFrame, dim: int = len(CLUSTER_FEATURES)) -> DataFrame:
-    """Add `scaled_features`: each component minus its mean over all rows, over its
-    sample standard deviation; 0.0 where the deviation is 0 (a constant feature).
+@dataclass(frozen=True)
+class Scaling:
+    """The mean and sample deviation of each feature; a deviation of None makes it constant."""
 
-    The means and deviations come from one aggregate pass and return to the
-    driver as 2 x `dim` numbers, then scale every row as literals.
-    """
+    means: list[float | None]
+    deviations: list[float | None]
+
+
+def feature_scaling(assembled: DataFrame, dim: int = len(CLUSTER_FEATURES)) -> Scaling:
+    """One aggregate pass over `features`; 2 x `dim` numbers come back."""
     x = F.col("features")
     stats = assembled.agg(
-        *[F.avg(x[i]).alias(f"m{i}") for i in range(dim)],
-        *[F.stddev_samp(x[i]).alias(f"s{i}") for i in range(dim)],
+        *[F.avg(x[i]).alias(f"m{i}") for i in range(dim)], *[F.stddev_samp(x[i]).alias(f"s{i}") for i in range(dim)]
     ).first()
-    scaled = []
-    for i in range(dim):
-        m, s = stats[f"m{i}"], stats[f"s{i}"]
-        if m is None or s is None or s == 0 or s != s:
-            scaled.append(F.lit(0.0))
-        else:
-            scaled.append((x[i] - F.lit(m)) / F.lit(s))
-    return assembled.select("features", F.array(*scaled).alias("scaled_features"))
+    deviations = [stats[f"s{i}"] for i in range(dim)]
+    return Scaling([stats[f"m{i}"] for i in range(dim)], [s if s and s == s else None for s in deviations])
+
+
+def scaled_features(scaling: Scaling) -> Column:
+    """Each component of `features` less its mean, over its deviation; 0.0 for a constant one."""
+    x = F.col("features")
+    return F.array(
+        *[
+            F.lit(0.0) if m is None or s is None else (x[i] - F.lit(m)) / F.lit(s)
+            for i, (m, s) in enumerate(zip(scaling.means, scaling.deviations, strict=True))
+        ]
+    )
+
+
+def standardize_features(assembled: DataFrame, dim: int = len(CLUSTER_FEATURES)) -> DataFrame:
+    """Add `scaled_features`, scaled by the means and sample deviations over all rows."""
+    return assembled.select("features", scaled_features(feature_scaling(assembled, dim)).alias("scaled_features"))
 
 
 def band_assignment(standardized: DataFrame, edges: tuple[float, float] = (2.0, 10.0)) -> DataFrame:
@@ -165,8 +184,12 @@ def kmeans_sweep(
 ) -> SweepResult:
     """Fit k-means for each k and score each fit by silhouette and within-cluster
     error. The input is persisted across the fits; a k whose fit leaves one
-    cluster is recorded with a null silhouette and the sweep goes on."""
+    cluster is recorded with a null silhouette and the sweep goes on. Without any
+    rows nothing can be fitted: both scores are null and there are no models."""
     spark = standardized.sparkSession
+    if standardized.isEmpty():
+        unscored = spark.createDataFrame([(int(k), None, None) for k in params.ks], SWEEP_SCHEMA)
+        return SweepResult(unscored.orderBy("k"), {})
     data = _with_vector(standardized).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit_and_score(k: int):
@@ -186,7 +209,7 @@ def kmeans_sweep(
         data.unpersist()
     rows = [r[:3] for r in results]
     models = {r[0]: r[3] for r in results}
-    table = spark.createDataFrame(rows, "k int, silhouette double, wssse double").orderBy("k")
+    table = spark.createDataFrame(rows, SWEEP_SCHEMA).orderBy("k")
     return SweepResult(table, models)
 
 
@@ -206,6 +229,30 @@ def select_best_k(sweep: DataFrame, fallback_k: int = 3) -> DataFrame:
     )
 
 
+def save_segments(spark: SparkSession, model: KMeansModel, scaling: Scaling, path: str) -> None:
+    """Save a fitted segmentation, one row per segment: its centre, and the scaling it was fitted with."""
+    rows = [(i, [float(x) for x in c], scaling.means, scaling.deviations) for i, c in enumerate(model.clusterCenters())]
+    spark.createDataFrame(rows, SEGMENT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def assign_saved_segments(rows: DataFrame, path: str) -> DataFrame:
+    """Add `scaled_features`, `cluster` and `centre` to rows with `features`, from a saved segmentation.
+
+    Nothing is fitted: a row is scaled as the trips of the fit were and gets the nearest centre,
+    whatever the other rows are. Equal distances go to the lower cluster number.
+    """
+    saved = sorted(rows.sparkSession.read.parquet(path).collect(), key=lambda r: r["cluster"])
+    scaling = Scaling(saved[0]["means"], saved[0]["deviations"])
+    centres = [(F.lit(r["cluster"]), F.array(*[F.lit(x) for x in r["centre"]])) for r in saved]
+    scaled = rows.withColumn("scaled_features", scaled_features(scaling))
+    near = [
+        F.struct(_squared_distance(F.col("scaled_features"), centre).alias("distance"), number.alias("cluster"), centre.alias("centre"))
+        for number, centre in centres
+    ]
+    nearest = scaled.withColumn("_near", F.array_min(F.array(*near)))
+    return nearest.select(*scaled.columns, F.col("_near.cluster").alias("cluster"), F.col("_near.centre").alias("centre"))
+
+
 def cluster_profile(assigned: DataFrame) -> DataFrame:
     """Size and the exact means (2 decimals, half up) of the unscaled features per cluster."""
     x = F.col("features")

@@ -12,6 +12,7 @@ from meterflow.ml import population_sql as ml
 from meterflow.operators import cleaning_sql as cl
 from meterflow.operators import enrich_sql as en
 from meterflow.operators import reports_sql as rp
+from meterflow.operators import zones_sql as zn
 from meterflow.plans import jobs_sql as jb
 from meterflow.sources import feed_sql as fd
 
@@ -68,5 +69,9 @@ def oracle_queries() -> dict[str, str]:
         "quarantine_feed_rows": fd.QUARANTINE_FEED_ROWS_SQL,
         "stream_hourly_demand": jb.STREAM_HOURLY_DEMAND_SQL,
         "merge_feed_into_store": jb.MERGE_FEED_INTO_STORE_SQL,
+        "next_month_job": jb.NEXT_MONTH_SQL,
+        "feed_delivery_report": jb.FEED_DELIVERY_REPORT_SQL,
+        "zone_hourly_balance": zn.ZONE_HOURLY_BALANCE_SQL,
+        "unusual_demand_hours": zn.UNUSUAL_DEMAND_HOURS_SQL,
         "chart_datasets_job": jb.CHART_DATASETS_SQL,
     }

@@ -7,12 +7,14 @@ cluster's shared checkpoint folder to fix a random draw and cut lineage.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +61,8 @@ from meterflow.workspace import materialize, spread
 log = logging.getLogger(__name__)
 
 STORE = "trips_enriched"
+#: Part of the name of a store that is kept between runs. Raise it when cleaning or enriching changes.
+STORE_VERSION = 1
 
 # Saved report results: folder name and the schema to read each back with.
 REPORT_RESULTS: dict[str, tuple[str, str]] = {
@@ -182,14 +186,16 @@ def saved_report_numbers(spark: SparkSession, out_dir: str) -> DataFrame:
     return reduce(DataFrame.union, parts).select("report", "key", "x.*")
 
 
-def current_store(spark: SparkSession, sources: list[str], build: Callable[[], DataFrame], folder: str) -> str:
+def current_store(spark: SparkSession, sources: list[str], build: Callable[[], DataFrame], folder: str,
+                  settings: JobSettings = JobSettings()) -> str:
     """The path of the stored dataset for its source tables as they are now.
 
-    It is named after the path, size and time of every source file, so it is written once and
-    again only when a file has changed."""
+    It is named after the path, size and time of every source file, the settings and the version
+    of the rules, so it is written once and again only when one of them has changed."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sources)
     state = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
-    path = _join(folder, f"{STORE}-{state}")
+    rules = hashlib.sha1(repr((settings, STORE_VERSION)).encode()).hexdigest()[:8]
+    path = _join(folder, f"{STORE}-{state}-{rules}")
     if not path_exists(spark, f"{path}/_SUCCESS"):
         write_partitioned_by_date(build(), path)
     return path
@@ -231,6 +237,8 @@ class Segmentation:
     best_k: int
     assigned: DataFrame
     profile: DataFrame
+    model: KMeansModel | None
+    scaling: seg.Scaling
 
 
 def segment_trips(enriched: DataFrame, params: SegmentationParams = SegmentationParams(),
@@ -238,20 +246,24 @@ def segment_trips(enriched: DataFrame, params: SegmentationParams = Segmentation
     """Population, features and scaling, then a k sweep, the best k and a refit.
 
     With an explicit `k` the sweep is still run (it is what scores the choice)
-    but the refit uses `k`.
+    but the segments are those of `k`. The sweep's own fit is used where it has one: fits
+    are seeded, so another would be the same. Without trips there are no segments.
     """
     population = seg.clustering_population(enriched, params)
-    # The features feed six fits and their scores: write them once, and take the scaling
+    # The features feed all fits and their scores: write them once, and take the scaling
     # statistics from what is written, so the trips are read once.
-    standardized = seg.standardize_features(materialize(spread(seg.assemble_features(population))))
+    features = materialize(spread(seg.assemble_features(population)))
+    scaling = seg.feature_scaling(features)
+    standardized = features.select("features", seg.scaled_features(scaling).alias("scaled_features"))
     sweep = seg.kmeans_sweep(standardized, params)
-    sweep_table = sweep.table
-    best = seg.select_best_k(sweep_table, params.fallback_k)
-    best_row = best.first()
-    chosen = int(best_row["best_k"]) if k is None else int(k)
-    model = seg.fit_kmeans(standardized, chosen, params)
-    assigned = seg.assign(model, standardized)
-    return Segmentation(standardized, sweep_table, best, chosen, assigned, seg.cluster_profile(assigned))
+    best = seg.select_best_k(sweep.table, params.fallback_k)
+    chosen = int(best.first()["best_k"]) if k is None else int(k)
+    if sweep.models:
+        model = sweep.models.get(chosen) or seg.fit_kmeans(standardized, chosen, params)
+        assigned = seg.assign(model, standardized)
+    else:
+        model, assigned = None, standardized.withColumn("cluster", F.lit(None).cast("int"))
+    return Segmentation(standardized, sweep.table, best, chosen, assigned, seg.cluster_profile(assigned), model, scaling)
 
 
 def trip_segmentation_job(enriched: DataFrame, out_dir: str,

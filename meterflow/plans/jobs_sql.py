@@ -10,7 +10,7 @@ from meterflow.operators.reports_sql import (
     TRIP_TYPE_SHARE_SQL,
     WEEKDAY_VS_WEEKEND_SQL,
 )
-from meterflow.sources.feed_sql import CLEAN_FEED_SQL
+from meterflow.sources.feed_sql import CLEAN_FEED_SQL, QUARANTINE_FEED_ROWS_SQL
 from meterflow.operators.sql_parts import enriched_from
 
 STORED_TRIPS_SQL = ENRICHED
@@ -42,6 +42,20 @@ MERGE_FEED_INTO_STORE_SQL = (
     f"UNION ALL SELECT feed_file, received_at, {_KEY}, {_ENRICHED_TAIL} FROM f"
 )
 
+FEED_DELIVERY_REPORT_SQL = (
+    f"WITH d AS (SELECT feed_file, count(*) AS delivered_count FROM trip_feed GROUP BY feed_file), "
+    f"r AS (SELECT feed_file, count(*) AS n FROM ({QUARANTINE_FEED_ROWS_SQL}) GROUP BY feed_file), "
+    f"a AS (SELECT feed_file, count(*) AS n FROM ({MERGE_FEED_INTO_STORE_SQL}) WHERE feed_file IS NOT NULL GROUP BY feed_file) "
+    "SELECT d.feed_file, delivered_count, coalesce(r.n, 0) AS rejected_count, coalesce(a.n, 0) AS added_count, "
+    "delivered_count - coalesce(r.n, 0) - coalesce(a.n, 0) AS repeated_count FROM d LEFT JOIN r USING (feed_file) LEFT JOIN a USING (feed_file)"
+)
+
+NEXT_MONTH_SQL = (
+    f"SELECT pickup_year, pickup_month, count(*) AS trip_count, count(feed_file) AS added_count, "
+    f"{exact_sum('total_amount')} AS total_revenue, {exact_mean('total_amount')} AS avg_fare "
+    f"FROM ({MERGE_FEED_INTO_STORE_SQL}) GROUP BY ALL ORDER BY ALL"
+)
+
 
 def _series(chart: int, source: str, key: str, measure: str, label: str) -> str:
     return (

@@ -19,12 +19,14 @@ from meterflow.ml import segmentation as seg
 from meterflow.operators import cleaning as cl
 from meterflow.operators import enrich as en
 from meterflow.operators import reports as rep
+from meterflow.operators import zones
 from meterflow.operators.charts import rush_hour_speed as _rush_hour_speed
 from meterflow.operators.charts import trip_type_share as _trip_type_share
 from meterflow.operators.dedupe import dedupe_exact
-from meterflow.plans import jobs
+from meterflow.plans import deliveries, jobs
 from meterflow.sources.feed import scan_csv_feed as _scan_csv_feed
 from meterflow.sources.results import read_result_csv, write_result_csv
+from meterflow.sources import compaction
 from meterflow.sources import store as trip_store
 from meterflow.sources.store import read_store, scan_date_range as _scan_date_range
 from meterflow.sources.tables import read_table, scan_auto_source as _scan_auto_source
@@ -215,6 +217,14 @@ def tip_rate_by_payment(spark: SparkSession, folder: str) -> DataFrame:
     return rep.tip_rate_by_payment(_enriched(spark, folder))
 
 
+def zone_hourly_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.zone_hourly_balance(_enriched(spark, folder))
+
+
+def unusual_demand_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.unusual_demand_hours(_enriched(spark, folder))
+
+
 def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return rep.approx_fare_quantiles(_enriched(spark, folder))
 
@@ -287,13 +297,32 @@ def quarantine_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _store_for_merging(spark, folder, name):
+    """A store of the enriched trips that `name` merges the feed into. It is written once for each
+    state of the tables, so a second run finds the trips that the first one added."""
+    sources = [f"{folder}/{table}.parquet" for table in ("trips", "payment_types", "trip_feed")]
+    return jobs.current_store(spark, sources, lambda: _enriched(spark, folder), job_dir(spark, name, folder))
+
+
 def merge_feed_into_store(spark: SparkSession, folder: str) -> DataFrame:
-    out = _fresh_dir(spark, "merge_feed_into_store", folder)
-    store = f"{out}/{jobs.STORE}"
-    trip_store.write_partitioned_by_date(_enriched(spark, folder), store)
+    store = _store_for_merging(spark, folder, "merge_feed_into_store")
     return jobs.merge_feed_into_store(spark, store, _feed(spark, folder), _payments(spark, folder))
 
 
+def next_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store_for_merging(spark, folder, "next_month_job")
+    return deliveries.next_month_job(spark, store, _feed(spark, folder), _payments(spark, folder), f"{store}-delivery")
+
+
+def feed_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.feed_delivery_report(_feed(spark, folder), merge_feed_into_store(spark, folder))
+
+
+def segment_feed_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = f"{job_dir(spark, 'segment_feed_trips_job', folder)}/segments"
+    return deliveries.segment_feed_trips(_enriched(spark, folder), _feed(spark, folder), _payments(spark, folder), out)
+
+
 def trip_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "trip_etl_job", folder)
     return jobs.trip_etl_job(spark, f"{folder}/trips.parquet", f"{folder}/trips.csv", out,
@@ -321,6 +350,13 @@ def stream_feed_to_store(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_feed_to_store(stream, _payments(spark, folder), f"{run}/store", f"{run}/checkpoint")
 
 
+def compact_store_job(spark: SparkSession, folder: str, target_rows: int = compaction.TARGET_ROWS) -> DataFrame:
+    run = _fresh_dir(spark, "compact_store_job", folder)
+    stream = feed_stream(spark, f"{folder}/trip_feed.parquet")
+    _stream_feed_to_store(stream, _payments(spark, folder), f"{run}/store", f"{run}/checkpoint")
+    return compaction.compact_store(spark, f"{run}/store", target_rows)
+
+
 def stream_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     run = _fresh_dir(spark, "stream_hourly_demand", folder)
     stream = feed_stream(spark, f"{folder}/trip_feed.parquet")

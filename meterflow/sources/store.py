@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DATE_COLUMN = "pickup_date"
+#: Where compacted dates lie within a store.
+COMPACTIONS = "_compactions"
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -63,7 +65,14 @@ def place_date_column(df: DataFrame, by: str = DATE_COLUMN, before: str = "picku
 
 
 def read_store(spark: SparkSession, path: str, by: str = DATE_COLUMN, merge_schema: bool = False) -> DataFrame:
-    """The stored dataset, with the date restored as a date from the folder names."""
+    """The stored dataset, with the date restored as a date from the folder names.
+
+    Where dates were compacted, their large files are read in place of the small ones.
+    """
+    if path_exists(spark, f"{path}/{COMPACTIONS}"):
+        from meterflow.sources import compaction  # which needs this module first
+
+        return compaction.read_files(spark, path, compaction.live_files(spark, path))
     reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
     df = reader.parquet(path)
     df = df.withColumn(by, F.col(by).cast("date"))
