@@ -1,11 +1,15 @@
 """Delete passages that repeat across documents: runs of whole lines that occur earlier.
 
 Each text is cut into lines and each line is hashed. A passage is a run of lines with at
-least `LEAST_BYTES` bytes. Every passage that would fall short of that without its first or
-without its last line gets a hash over all its lines. These shortest passages cover any
-longer one line by line, so a repeat is found wherever its first occurrence is, with no
-other text to compare: a shortest passage is deleted if its hash occurs earlier in the
-corpus. All of it is DataFrame operations.
+least `LEAST_BYTES` bytes. The shortest passages are those that would fall short of that without
+their first or without their last line; they cover any longer one line by line, so a repeat is
+found if its shortest passages are.
+
+Winnowing keeps this small. In every shortest passage the pair of neighbouring lines with the least
+hash is its fingerprint. Equal passages have the same one, and most neighbouring passages share
+theirs. So only passages whose fingerprint occurs at another place too can be repeats. These are
+joined on fingerprint and hash to their first occurrence in the corpus, and later ones that touch
+or overlap grow together into the runs that are deleted. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -50,8 +54,9 @@ def _bare(line: Column) -> Column:
 
 
 def _hashed_lines(docs: DataFrame, least_bytes: int) -> DataFrame:
-    """For each document two arrays over its lines, blank ones left out: `hashes`, and `spans`,
-    how many lines the shortest passage from this line on has (0 if the text ends before)."""
+    """For each document three arrays over its lines, blank ones left out: `hashes`; `spans`, how
+    many lines the shortest passage from this line on has (0 if the text ends before); and `alone`,
+    a second hash of lines that are a passage of their own."""
     bare = F.filter(F.transform(cut_lines(F.coalesce("text", F.lit(""))), _bare), lambda line: line != "")
     # One long counts bytes in its upper half and lines in its lower half.
     enough = f"{least_bytes << 32}L"
@@ -63,21 +68,32 @@ def _hashed_lines(docs: DataFrame, least_bytes: int) -> DataFrame:
     return (
         _keyed(docs.select("doc_id", "text"))
         .select(*_KEY, bare.alias("lines"))
-        .select(*_KEY, F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("lines", F.octet_length).alias("sizes"))
-        .select(*_KEY, "hashes", F.expr(spans).alias("spans"))
+        .select(
+            *_KEY,
+            F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
+            F.transform("lines", F.octet_length).alias("sizes"),
+            F.transform("lines", lambda x: F.when(F.octet_length(x) + 1 >= least_bytes, F.xxhash64(F.lit("alone"), x))).alias("alone"),
+        )
+        .select(*_KEY, "hashes", F.expr(spans).alias("spans"), "alone")
     )
 
 
 def _shortest_passages(lines: DataFrame) -> DataFrame:
-    """(document, place, length, hash) of each passage that is too short without its first or
-    without its last line."""
+    """(document, place, length, hash, mark, at) of each passage that is too short without its first
+    or without its last line: `mark` is its fingerprint, found `at` a line of the document."""
     # From one line on these end anywhere before the shortest passage from the next line does.
     longest = "if(get(spans, place + 1) > 0, get(spans, place + 1), size(hashes) - place)"
+    pairs = "transform(hashes, (h, i) -> if(i + 1 < size(hashes), xxhash64(h, get(hashes, i + 1)), null))"
+    inside = "slice(pairs, place + 1, length - 1)"
     return (
-        lines.select(*_KEY, "hashes", "spans", F.posexplode("spans").alias("place", "span"))
+        lines.select(*_KEY, "hashes", "spans", "alone", F.expr(pairs).alias("pairs"), F.posexplode("spans").alias("place", "span"))
         .where("span > 0")
-        .select(*_KEY, "hashes", "place", F.explode(F.expr(f"sequence(span, greatest(span, {longest}))")).alias("length"))
-        .selectExpr(*_KEY, "place", "length", "xxhash64(slice(hashes, place + 1, length)) as hash")
+        .select("*", F.explode(F.expr(f"sequence(span, greatest(span, {longest}))")).alias("length"))
+        .selectExpr(
+            *_KEY, "pairs", "place", "length", "xxhash64(slice(hashes, place + 1, length)) as hash",
+            f"if(length = 1, get(alone, place), array_min({inside})) as mark",
+        )
+        .selectExpr(*_KEY, "place", "length", "hash", "mark", f"place + if(length = 1, 1, array_position({inside}, mark)) as at")
     )
 
 
@@ -85,18 +101,21 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     """For each document with later repeats: `runs`, the (start, end) lines to delete, in order
     and apart from each other. Blank lines are not counted."""
     passages = _shortest_passages(lines)
-    first = stored(
-        passages.groupBy("hash")
+    where = F.xxhash64(*_KEY, "at")
+    marks = passages.groupBy("mark").agg(F.min(where).alias("low"), F.max(where).alias("high")).where("low < high").select("mark")
+    # Repeated marks grow with the corpus: join them in the same way at every size.
+    suspects = stored(passages.drop("at").join(stored(marks, "repeated-marks").hint("merge"), "mark", "left_semi"), "suspects")
+    first = (
+        suspects.groupBy("mark", "hash")
         .agg(F.min(F.struct(*_KEY, "place")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("hash", "first"),
-        "first-passages",
+        .select("mark", "hash", "first")
     )
     # Sorted by start, the passages of a document are also sorted by end.
     starts = "filter(found, (x, i) -> i = 0 or x.start > get(found, i - 1).end).start"
     ends = "filter(found, (x, i) -> i = size(found) - 1 or get(found, i + 1).start > x.end).end"
     return (
-        passages.join(first, "hash")
+        suspects.join(first.hint("merge"), ["mark", "hash"])
         .where("struct(_doc, _text, place) > first")
         .groupBy(*_KEY)
         .agg(F.collect_set(F.expr("struct(place as start, place + length as end)")).alias("found"))
