@@ -238,7 +238,8 @@ def _links(pairs: DataFrame, docs: DataFrame, length: int, similarity: int) -> D
 
     some = stored(pairs.groupBy("a", "b").agg(F.min("block").alias("block")), "pairs")
     members = some.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(members, "doc", "left_semi")
+    # These documents grow with the corpus: join them in the same way at every size.
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(members.hint("merge"), "doc", "left_semi")
     sets = texts.mapInArrow(run, "doc bigint, shingles array<bigint>").select("doc", F.array_distinct("shingles").alias("shingles"))
     sets = stored(sets, "shingles")
     # A set with very many partners is sent once for each block of them, not all of them to it.

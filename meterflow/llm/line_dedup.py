@@ -5,8 +5,8 @@ least `LEAST_BYTES` bytes. The shortest passages are those that would fall short
 their first or without their last line; they cover any longer one line by line, so a repeat is
 found if its shortest passages are.
 
-Winnowing keeps this small. In every shortest passage the pair of neighbouring lines with the least
-hash is its fingerprint. Equal passages have the same one, and most neighbouring passages share
+Winnowing keeps this small. In every shortest passage the three neighbouring lines with the least
+hash are its fingerprint. Equal passages have the same one, and most neighbouring passages share
 theirs. So only passages whose fingerprint occurs at another place too can be repeats. These are
 joined on fingerprint and hash to their first occurrence in the corpus, and later ones that touch
 or overlap grow together into the runs that are deleted. All of it is DataFrame operations.
@@ -82,18 +82,19 @@ def _shortest_passages(lines: DataFrame) -> DataFrame:
     """(document, place, length, hash, mark, at) of each passage that is too short without its first
     or without its last line: `mark` is its fingerprint, found `at` a line of the document."""
     # From one line on these end anywhere before the shortest passage from the next line does.
-    longest = "if(get(spans, place + 1) > 0, get(spans, place + 1), size(hashes) - place)"
-    pairs = "transform(hashes, (h, i) -> if(i + 1 < size(hashes), xxhash64(h, get(hashes, i + 1)), null))"
-    inside = "slice(pairs, place + 1, length - 1)"
+    longest = "greatest(span, if(get(spans, place + 1) > 0, get(spans, place + 1), size(hashes) - place))"
+    # Each row takes along the lines of its passages only, not those of the whole text.
+    starts = lines.select(*_KEY, "hashes", "spans", "alone", F.posexplode("spans").alias("place", "span")).where("span > 0").selectExpr(
+        *_KEY, "place", "span", f"slice(hashes, place + 1, {longest}) as near", "get(alone, place) as alone"
+    )
     return (
-        lines.select(*_KEY, "hashes", "spans", "alone", F.expr(pairs).alias("pairs"), F.posexplode("spans").alias("place", "span"))
-        .where("span > 0")
-        .select("*", F.explode(F.expr(f"sequence(span, greatest(span, {longest}))")).alias("length"))
+        starts.withColumn("threes", F.expr("transform(slice(near, 3, size(near)), (h, i) -> xxhash64(get(near, i), get(near, i + 1), h))"))
+        .select(*_KEY, "place", "near", "alone", "threes", F.explode(F.expr("sequence(span, size(near))")).alias("length"))
+        .withColumn("mark", F.expr("case length when 1 then alone when 2 then xxhash64(get(near, 1), get(near, 0)) else array_min(slice(threes, 1, length - 2)) end"))
         .selectExpr(
-            *_KEY, "pairs", "place", "length", "xxhash64(slice(hashes, place + 1, length)) as hash",
-            f"if(length = 1, get(alone, place), array_min({inside})) as mark",
+            *_KEY, "place", "length", "xxhash64(slice(near, 1, length)) as hash", "mark",
+            "place + if(length < 3, 1, array_position(threes, mark)) as at",
         )
-        .selectExpr(*_KEY, "place", "length", "hash", "mark", f"place + if(length = 1, 1, array_position({inside}, mark)) as at")
     )
 
 
