@@ -5,8 +5,7 @@ least `LEAST_BYTES` bytes. The shortest passages are those that would fall short
 their first or without their last line; they cover any longer one line by line, so a repeat is
 found if its shortest passages are.
 
-Winnowing keeps this small. In every shortest passage the three neighbouring lines with the least
-hash are its fingerprint. Equal passages have the same one, and most neighbouring passages share
+Winnowing keeps this small. In every shortest passage the least hash of a line is its fingerprint. Equal passages have the same one, and most neighbouring passages share
 theirs. So only passages whose fingerprint occurs at another place too can be repeats. These are
 joined on fingerprint and hash to their first occurrence in the corpus, and later ones that touch
 or overlap grow together into the runs that are deleted. All of it is DataFrame operations.
@@ -87,14 +86,10 @@ def _shortest_passages(lines: DataFrame) -> DataFrame:
     starts = lines.select(*_KEY, "hashes", "spans", "alone", F.posexplode("spans").alias("place", "span")).where("span > 0").selectExpr(
         *_KEY, "place", "span", f"slice(hashes, place + 1, {longest}) as near", "get(alone, place) as alone"
     )
-    return (
-        starts.withColumn("threes", F.expr("transform(slice(near, 3, size(near)), (h, i) -> xxhash64(get(near, i), get(near, i + 1), h))"))
-        .select(*_KEY, "place", "near", "alone", "threes", F.explode(F.expr("sequence(span, size(near))")).alias("length"))
-        .withColumn("mark", F.expr("case length when 1 then alone when 2 then xxhash64(get(near, 1), get(near, 0)) else array_min(slice(threes, 1, length - 2)) end"))
-        .selectExpr(
-            *_KEY, "place", "length", "xxhash64(slice(near, 1, length)) as hash", "mark",
-            "place + if(length < 3, 1, array_position(threes, mark)) as at",
-        )
+    return starts.select(*_KEY, "place", "near", "alone", F.explode(F.expr("sequence(span, size(near))")).alias("length")).selectExpr(
+        *_KEY, "place", "length", "xxhash64(slice(near, 1, length)) as hash",
+        "if(length = 1, alone, array_min(slice(near, 1, length))) as mark",
+        "place + if(length = 1, 1, array_position(near, array_min(slice(near, 1, length)))) as at",
     )
 
 
@@ -145,7 +140,7 @@ def delete_repeated_lines(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> Da
     kept = F.expr(f"flatten(transform(sequence(0, size(runs)), k -> slice(_lines, {before} + 1, {after} - {before})))")
     cut = (
         _keyed(docs)
-        .join(runs, _KEY, "left")
+        .join(runs.hint("merge"), _KEY, "left")
         .withColumn("_lines", F.when(found, cut_lines(F.col("text"))))
         .withColumn("_at", F.filter(F.transform("_lines", lambda line, i: F.when(_bare(line) != "", i)), lambda i: i.isNotNull()))
         .withColumn("text", F.when(found, join_lines(kept)).otherwise(F.col("text")))
