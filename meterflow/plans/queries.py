@@ -19,7 +19,7 @@ from meterflow.ml import segmentation as seg
 from meterflow.operators import cleaning as cl
 from meterflow.operators import enrich as en
 from meterflow.operators import reports as rep
-from meterflow.operators import zones
+from meterflow.operators import sketches, zones
 from meterflow.operators.charts import rush_hour_speed as _rush_hour_speed
 from meterflow.operators.charts import trip_type_share as _trip_type_share
 from meterflow.operators.dedupe import dedupe_exact
@@ -329,6 +329,13 @@ def trip_etl_job(spark: SparkSession, folder: str) -> DataFrame:
                              payment_types=f"{folder}/payment_types.parquet")
 
 
+def stored_day_sketches(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    store = _current_store(spark, folder)
+    summaries = f"{store}-sketches"
+    sketches.day_sketches(read_store(spark, store)).write.mode("overwrite").parquet(summaries)
+    return sketches.rolling_summary(spark.read.parquet(summaries), days)
+
+
 def chart_datasets_job(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "chart_datasets_job", folder)
     jobs.stored_dataset_reports(spark, _current_store(spark, folder), out)

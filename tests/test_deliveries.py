@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -143,3 +143,18 @@ def test_planted_peaks_and_gaps_are_unusual(spark):
     df = spark.createDataFrame(trips, "PULocationID bigint, pickup_datetime timestamp, pickup_date date")
     found = {(r.hour_start - hour) // dt.timedelta(hours=1): r.trip_count for r in unusual_demand_hours(df).collect()}
     assert found == {100: 30, 300: 0}
+
+
+def test_combined_day_sketches_are_as_exact_as_promised(spark, root):
+    trips = defaultdict(list)
+    for r in q.enrich_trips(spark, f"{root}/odd").select("pickup_date", "PULocationID", "DOLocationID", "total_amount").collect():
+        trips[r[0]].append(r)
+    found = q.stored_day_sketches(spark, f"{root}/odd").collect()
+    assert {r.pickup_date for r in found} == set(trips)
+    for r in found:
+        week = [t for i in range(7) for t in trips.get(r.pickup_date - dt.timedelta(days=i), [])]
+        routes, n = len({t[1:3] for t in week}), len(week)
+        assert r.trip_count == n and abs(r.distinct_routes - routes) <= max(1, 0.05 * routes)
+        for q_, v in ((0.5, r.fare_p50), (0.9, r.fare_p90), (0.99, r.fare_p99)):
+            assert sum(t[3] < v for t in week) <= math.ceil((q_ + 0.01) * n)
+            assert sum(t[3] <= v for t in week) >= math.floor((q_ - 0.01) * n)
