@@ -5,8 +5,8 @@ least `LEAST_BYTES` bytes. The shortest passages are those that would fall short
 their first or without their last line; they cover any longer one line by line, so a repeat is
 found if its shortest passages are.
 
-Winnowing keeps this small. In every shortest passage the least hash of a line is its fingerprint. Equal passages have the same one, and most neighbouring passages share
-theirs. So only passages whose fingerprint occurs at another place too can be repeats. These are
+Winnowing keeps this small. In every shortest passage the least hash of a line is its
+fingerprint. Equal passages have the same one, and most neighbouring passages share theirs. So only passages whose fingerprint occurs at another place too can be repeats. These are
 joined on fingerprint and hash to their first occurrence in the corpus, and later ones that touch
 or overlap grow together into the runs that are deleted. All of it is DataFrame operations.
 """
