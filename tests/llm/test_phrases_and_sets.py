@@ -24,7 +24,7 @@ def rows_of(spark, folder):
 
 def plain_collocations(docs, most=4, least=30, top=2000, share=80):
     counts, total = defaultdict(Counter), Counter()
-    for _, text, lang in docs:
+    for _, text, lang, *_ in docs:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(LOWER)):
             words = re.findall(r"[^\x20\x09]+", piece)
             total[lang or "und"] += len(words)
