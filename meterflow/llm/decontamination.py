@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 #: One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 20
-#: Items shorter than this occur anywhere by chance; they are not searched.
+#: Items shorter than this match only whole words, and are no reason to drop a document:
+#: a short question or answer occurs in clean texts too.
 LEAST_CHARS = 20
 #: Characters of benchmark items that a task searches at a time.
 BLOCK_CHARS = 1_000_000
@@ -52,6 +53,17 @@ def closest(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def passage_before(item: str, text: str) -> str:
+    """The part at the end of `text` that is closest to `item`, if no earlier part is as close."""
+    _, size = closest(item[::-1], text[::-1])
+    return text[len(text) - size :]
+
+
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on beyond the start or the end of this part of the text."""
+    return not (text[max(start - 1, 0) : start + 1].isalnum() and start) and not (text[end - 1 : end + 1].isalnum() and end < len(text))
+
+
 class Finder:
     """Searches texts for the items of one block."""
 
@@ -80,23 +92,24 @@ class Finder:
                     continue
                 seen.add((n, start))
                 if start >= 0 and text.startswith(item, start):
-                    found[n] = (0, item)
+                    if len(item) >= LEAST_CHARS or _whole_words(text, start, start + len(item)):
+                        found[n] = (0, item)
                     continue
                 low = max(start - edits, 0)
                 distance, stop = closest(item, text[low : start + len(item) + edits])
                 if distance <= edits and distance < found.get(n, (edits + 1,))[0]:
-                    found[n] = (distance, text[max(low + stop - len(item), 0) : low + stop])
+                    found[n] = (distance, passage_before(item, text[low : low + stop]))
         return found
 
 
-def _blocks(benchmark: DataFrame, chars_per_edit: int) -> Iterator[Callable[[], Finder]]:
+def _blocks(benchmark: DataFrame, chars_per_edit: int, least_chars: int = 1) -> Iterator[Callable[[], Finder]]:
     """A maker of a finder for each block of items; a block's size doesn't grow with the table."""
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     count = -(-chars // BLOCK_CHARS)
     rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     for block in range(count):
         part = rows.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block).collect()
-        items = [(i, text) for i, text in ((i, normalize(t)) for i, t in part) if len(text) >= LEAST_CHARS]
+        items = [(i, text) for i, text in ((i, normalize(t)) for i, t in part) if len(text) >= least_chars]
         if items:
             shared = benchmark.sparkSession.sparkContext.broadcast(items)
             yield lambda shared=shared: Finder(shared.value, chars_per_edit)
@@ -107,7 +120,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, chars_per_edit:
 
     Case and white space don't count. An item matches if some passage differs in at most one
     edit per `chars_per_edit` characters of the item. The benchmark is searched block by
-    block. Null and empty texts contain nothing; items under `LEAST_CHARS` are not searched.
+    block. Null and empty texts contain nothing. Items under `LEAST_CHARS` match only exactly
+    and as whole words.
     """
     schema = "doc_id bigint, item_id bigint, distance int, passage string"
     found = docs.sparkSession.createDataFrame([], schema)
@@ -129,8 +143,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, chars_per_edit:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
-    """The documents that contain no benchmark item, unchanged."""
-    for make in _blocks(benchmark, chars_per_edit):
+    """The documents that contain no benchmark item of `LEAST_CHARS` or more, unchanged."""
+    for make in _blocks(benchmark, chars_per_edit, LEAST_CHARS):
 
         def run(batches: Iterator[pa.RecordBatch], make: Callable[[], Finder] = make) -> Iterator[pa.RecordBatch]:
             finder = make()

@@ -26,8 +26,10 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 
 # Every kind has a digit or an @ in it; only the surroundings of those are searched.
 _NEAR = re.compile(r"[0-9@](?:[^0-9@]{0,30}[0-9@])*")
+_SPACE = re.compile(r"\s")
 _PATTERNS = {
-    "email": r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]*[A-Za-z0-9_%+-])?@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # At most 64 characters stand before the @ of a mail address; looking no further keeps long texts linear.
+    "email": r"(?=[A-Za-z0-9._%+-]{1,64}+@)[A-Za-z0-9][A-Za-z0-9._%+-]*+(?<!\.)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*\.[A-Za-z]{2,}",
     "key": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?![A-Za-z0-9])",
     "ip": r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])",
@@ -115,9 +117,10 @@ def _other_date(found: str, permuter: Permuter) -> str | None:
         return None
     if not 0 <= day <= LAST_DAY - FIRST_DAY:
         return None
-    # A day before the 13th, written first with slashes, would read as a month.
-    clear = lambda d: pattern != "%d/%m/%Y" or dt.date.fromordinal(d + FIRST_DAY).day > 12
-    new = permuter.permute(day, LAST_DAY - FIRST_DAY + 1, f"date|{clear(0)}", clear)
+    # A day before the 13th, written first with slashes, would read as a month. So days after the
+    # 12th are exchanged among themselves, whatever the notation, and a date has one pseudonym in all.
+    late = lambda d: dt.date.fromordinal(d + FIRST_DAY).day > 12
+    new = permuter.permute(day, LAST_DAY - FIRST_DAY + 1, f"date|{late(day)}", lambda d: late(d) == late(day))
     date = dt.date.fromordinal(new + FIRST_DAY)
     if mark != "-" and len(found) < 10:  # written without leading zeros
         return mark.join(map(str, (date.day, date.month, date.year) if pattern[1] == "d" else (date.month, date.day, date.year)))
@@ -161,17 +164,30 @@ def pseudonym(kind: str, found: str, permuter: Permuter) -> str | None:
     return _refill(found, plain[:-10] + permuter.characters(plain[-10:], kind, (digits,)))
 
 
+def _parts_to_search(text: str) -> Iterator[tuple[int, int]]:
+    """The parts around digits and @, widened to white space; none overlaps another."""
+    start = end = 0
+    for near in _NEAR.finditer(text):
+        if near.end() <= end:
+            continue
+        if near.start() >= end:
+            if end:
+                yield start, end
+            start = near.start()
+            while start > end and not text[start - 1].isspace():
+                start -= 1
+        space = _SPACE.search(text, near.end())
+        end = space.start() if space else len(text)
+    if end:
+        yield start, end
+
+
 def hide_personal_data(text: str, permuter: Callable[[str, str], str | None]) -> tuple[str, Counter]:
     """The text with pseudonyms for all values found, and how many of each kind there were."""
     out, done, kinds = [], 0, Counter()
-    for near in _NEAR.finditer(text):
-        start, end = near.span()
-        while start > done and not text[start - 1].isspace():
-            start -= 1
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        for match in _ANY.finditer(text, max(start, done), end):
-            if match.start() >= done and (new := permuter(match.lastgroup, match[0])):
+    for start, end in _parts_to_search(text):
+        for match in _ANY.finditer(text, start, end):
+            if new := permuter(match.lastgroup, match[0]):
                 out += [text[done : match.start()], new]
                 done = match.end()
                 kinds[match.lastgroup] += 1

@@ -5,6 +5,8 @@ Each takes a SparkSession and the folder of the tables and returns a DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,13 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def private_data(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
-    """Every document's text with pseudonyms for personal data, and how many there are."""
+def private_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document's text with pseudonyms for personal data, and how many there are.
+
+    Without `key` the session's setting `meterflow.pseudonyms.key` is used. Where that is unset
+    too, a new random key is drawn: values then stay linked within this result, not with others.
+    """
+    key = key or spark.conf.get("meterflow.pseudonyms.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymize(table(spark, folder, "documents").select("doc_id", "text"), key)
 
 

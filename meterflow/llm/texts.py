@@ -71,14 +71,17 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 def sampled_rows(df: DataFrame, chars: int, by: str) -> DataFrame:
     """Of each value of `by`, rows that hold about `chars` characters of `text` in all.
 
-    Whole rows are kept or left out by a hash of their text, so the same input gives
-    the same sample. Meant for fitting models: the result's size does not grow with `df`.
+    Rows are kept or left out by a hash of their text, so the same input gives the same
+    sample. Every value that has any text keeps at least the text with the least hash, and a
+    text longer than `chars` is cut there, so no value is lost to a few long texts. Meant for
+    fitting models: the result's size does not grow with `df`.
     """
-    sizes = df.groupBy(by).agg(F.sum(F.length("text")).alias("chars")).where("chars > 0").collect()
+    draw = F.pmod(F.xxhash64(F.col("text"), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    held = F.least(F.length("text"), F.lit(chars))
+    sizes = df.where("text != ''").groupBy(by).agg(F.sum(held), F.min(draw)).collect()
     if not sizes:
         return df.limit(0)
-    share = F.lit(0.0)
-    for value, total in sizes:
-        share = F.when(F.col(by) == F.lit(value), F.lit(min(1.0, chars / total))).otherwise(share)
-    draw = F.pmod(F.xxhash64(F.col("text"), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return df.where(draw < share)
+    share = F.lit(-1.0)
+    for value, total, least in sizes:
+        share = F.when(F.col(by) == F.lit(value), F.lit(max(chars / total, least))).otherwise(share)
+    return df.where(draw <= share).withColumn("text", F.substring("text", 1, chars))

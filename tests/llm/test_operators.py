@@ -2,10 +2,12 @@
 web pages here are made up for the tests."""
 
 import base64
+import datetime as dt
 import hashlib
 import io
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from meterflow.llm import decontamination, edit_fingerprints, language_id, line_dedup, mixing, pseudonyms
 from meterflow.llm import simhash, toxicity, url_filter, warc
 from meterflow.llm.components import connected_components
-from meterflow.llm.texts import utf8
+from meterflow.llm.texts import sampled_rows, utf8
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 WORDS = {"en": "the of and house water under night seven".split(), "de": "der und über Haus Wasser sieben Nacht nicht".split()}
@@ -170,6 +172,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms._luhn(card[:-1]) == int(card[-1])
 
 
+def test_a_date_has_one_pseudonym_in_all_notations():
+    permuter = pseudonyms.Permuter(b"test")
+    for day in (dt.date(2020, 12, 25), dt.date(2020, 3, 7)):
+        forms = ["%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y" if day.day > 12 else "%m/%d/%Y", "%m/%d/%Y"]
+        new = {dt.datetime.strptime(pseudonyms.pseudonym("date", day.strftime(f), permuter), f).date() for f in forms}
+        assert len(new) == 1 and new != {day}
+
+
+@pytest.mark.parametrize("unit", ["在九月的7日我们去了河边的老房子看望他们的家人和朋友并且一起吃了午饭。", "iVBORw0KGgo7AAANSUhEUg", "a.1.", "1@"])
+def test_long_texts_without_spaces_take_linear_time(unit):
+    permuter = pseudonyms.Permuter(b"test")
+    hide = lambda text: pseudonyms.hide_personal_data(text, lambda kind, found: pseudonyms.pseudonym(kind, found, permuter))
+    started = time.process_time()
+    text, kinds = hide(unit * (1_000_000 // len(unit)) + " to kim.7@mail.example.com")
+    assert time.process_time() - started < 20
+    assert kinds["email"] == 1 and "kim.7@" not in text
+
+
 def test_mix_meets_the_target_weights(spark):
     docs = spark.range(6000).selectExpr("id as doc_id", "repeat('x', 10) as text", "if(id < 5000, 'big', if(id < 5900, 'mid', null)) as source", "1 as copy")
     weights = spark.createDataFrame([("big", 1.0), ("mid", 1.0), (None, 2.0)], "source string, weight double")
@@ -261,9 +281,28 @@ def test_benchmark_items_are_found_with_edits(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     bench = spark.createDataFrame([(9, item), (8, None), (7, "how"), (6, "")], "item_id bigint, text string")
     found = decontamination.find_benchmark_items(docs, bench).collect()
-    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(1, 9, 0), (2, 9, 1)}
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(1, 9, 0), (2, 9, 1), (1, 7, 0), (2, 7, 0), (3, 7, 0)}
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()) == [3, 4, 5]
     assert decontamination.find_benchmark_items(docs, bench.limit(0)).count() == 0
+    assert {r.passage for r in found if r.item_id == 9} == {item.lower(), item.lower().replace("boats", "boat")}
+
+
+def test_short_benchmark_items_match_whole_words_only(spark):
+    rows = [(1, "So what is 7 * 8? Tell me."), (2, "somewhat is 7 * 8?"), (3, "What is 7 * 8?"), (4, "what is 7 * 9?"), (5, "a 17 * 8")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, "What is 7 * 8?"), (2, "7 * 8")], "item_id bigint, text string")
+    found = decontamination.find_benchmark_items(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 1), (1, 2), (2, 2), (3, 2)}
+    assert decontamination.drop_contaminated(docs, bench).count() == 5
+
+
+def test_no_value_is_lost_to_long_texts(spark):
+    rows = [("de", prose("de", 3000, 1)), ("fr", ""), ("fr", None)] + [("en", prose("en", 20, i)) for i in range(300)]
+    for salt in range(5):
+        df = spark.createDataFrame([(lang, text and f"{salt} {text}") for lang, text in rows], "lang string, text string")
+        sample = sampled_rows(df, 1000, "lang").groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()
+        sizes = {r.lang: r.chars for r in sample}
+        assert sizes["de"] == 1000 and 300 < sizes["en"] < 3000
 
 
 def test_toxic_sentences_are_located(spark, docs):
