@@ -1,10 +1,12 @@
-"""Where taxis come from and go to: balance, unusual demand and importance of each zone."""
+"""Where taxis come from and go to: balance, unusual demand, importance and shared rides of each zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.workspace import discard, materialize
+
 SECONDS_PER_HOUR = 3600
 HOURS_PER_WEEK = 168
 #: Makes the median deviation of normally distributed values their standard deviation.
@@ -76,3 +78,59 @@ def unusual_demand_hours(enriched: DataFrame, first: str = "2024-03-01", last: s
         .where(F.abs("score") > least_score)
         .select("zone_id", F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("hour_start"), "trip_count", "usual_count", "score")
     )
+
+
+def zone_importance(enriched: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """How much traffic flows to each zone, directly and through other busy zones; sums to 1.
+
+    Each zone passes its importance on along its trips; a zone that no trip leaves passes it on to
+    all alike, as does a share of 1 - `damping` of every zone. Trips are read once, to count them per
+    pair of zones; the steps after that work on these counts. They end when no further step could
+    change the importances by more than `tolerance` in all.
+    """
+    flows = materialize(enriched.groupBy(F.col("PULocationID").alias("start"), F.col("DOLocationID").alias("end")).agg(F.count("*").alias("trips")))
+    leaving = flows.groupBy(F.col("start").alias("zone_id")).agg(F.sum("trips").alias("all_trips"))
+    shares = materialize(flows.join(leaving, F.col("start") == F.col("zone_id")).select("start", "end", (F.col("trips") / F.col("all_trips")).alias("share")))
+    zones = flows.select(F.explode(F.array("start", "end")).alias("zone_id")).distinct().join(leaving, "zone_id", "left")
+    count = zones.count()
+    state = materialize(zones.select("zone_id", F.col("all_trips").isNull().alias("final"), F.lit(1 / max(count, 1)).alias("importance"), F.lit(1.0).alias("change")))
+    while True:
+        kept, change = state.agg(F.sum(F.when(F.col("final"), F.col("importance"))), F.sum("change")).first()
+        if (change or 0.0) * damping / (1 - damping) <= tolerance:
+            discard(flows, shares)
+            return state.select("zone_id", "importance")
+        arriving = state.join(shares, F.col("zone_id") == F.col("start")).groupBy(F.col("end").alias("zone_id")).agg(F.sum(F.col("importance") * F.col("share")).alias("flow"))
+        new = (1 - damping) / count + damping * (F.coalesce("flow", F.lit(0.0)) + (kept or 0.0) / count)
+        step = state.join(arriving, "zone_id", "left").select("zone_id", "final", new.alias("importance"), F.abs(new - F.col("importance")).alias("change"))
+        before, state = state, materialize(step)
+        discard(before)
+
+
+def shared_ride_potential(enriched: DataFrame, seconds: int = 300, seats: int = 4, unknown: tuple[int, ...] = (264, 265)) -> DataFrame:
+    """Trips of each pickup zone, and how many of them could have shared a taxi with another trip.
+
+    Two trips can share one if they have the same route between known zones, start at most `seconds`
+    apart and together have at most `seats` passengers. Exact repeats are one trip. Only the smallest
+    party around each trip matters, so no pairs are made; a busy route is dealt out by days, each with
+    the trips just before and after it.
+    """
+    trips = enriched.distinct().withColumn("moment", F.unix_micros("pickup_datetime"))
+    route, day, apart = ["PULocationID", "DOLocationID"], 86_400_000_000, seconds * 1_000_000
+    alike = trips.groupBy(*route, "moment", F.col("passenger_count").alias("party")).agg(F.count("*").alias("trips"))
+    known = ~F.col("PULocationID").isin(*unknown) & ~F.col("DOLocationID").isin(*unknown)
+    days = F.array_distinct(F.transform(F.array(*[F.lit(s) for s in (-apart, 0, apart)]), lambda s: F.floor((F.col("moment") + s) / day)))
+    near = alike.where(known).withColumn("day", F.explode(days))
+    now = Window.partitionBy(*route, "day", "moment")
+    around = Window.partitionBy(*route, "day").orderBy("moment")
+    least = F.min("party").over(now)
+    # Of the trips that start at the same moment, a trip itself doesn't count.
+    others = F.when(F.col("party") > least, least).when(F.col("trips") > 1, F.col("party")).otherwise(F.lead("party").over(now.orderBy("party")))
+    smallest = F.least(others, F.min("party").over(around.rangeBetween(-apart, -1)), F.min("party").over(around.rangeBetween(1, apart)))
+    shareable = (
+        near.withColumn("other", smallest)
+        .where((F.col("day") == F.floor(F.col("moment") / day)) & (F.col("party") + F.col("other") <= seats))
+        .groupBy(F.col("PULocationID").alias("zone_id"))
+        .agg(F.sum("trips").alias("shareable_count"))
+    )
+    total = alike.groupBy(F.col("PULocationID").alias("zone_id")).agg(F.sum("trips").alias("trip_count"))
+    return total.join(shareable, "zone_id", "left").select("zone_id", "trip_count", F.coalesce("shareable_count", F.lit(0)).alias("shareable_count"))

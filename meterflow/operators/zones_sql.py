@@ -22,3 +22,11 @@ UNUSUAL_DEMAND_HOURS_SQL = (
     "SELECT zone_id, hour_start, trip_count, usual_count, (trip_count - usual_count) / spread AS score "
     "FROM g JOIN m USING (zone_id, slot) JOIN s USING (zone_id, slot) WHERE abs((trip_count - usual_count) / spread) > 3"
 )
+
+SHARED_RIDE_POTENTIAL_SQL = (
+    f"WITH e AS (SELECT *, row_number() OVER () AS id FROM (SELECT DISTINCT * FROM ({ENRICHED}))), "
+    "s AS (SELECT DISTINCT a.id FROM e a JOIN e b ON a.id <> b.id AND a.PULocationID = b.PULocationID AND a.DOLocationID = b.DOLocationID "
+    "AND b.pickup_datetime BETWEEN a.pickup_datetime - INTERVAL 5 MINUTE AND a.pickup_datetime + INTERVAL 5 MINUTE "
+    "AND a.passenger_count + b.passenger_count <= 4 WHERE a.PULocationID NOT IN (264, 265) AND a.DOLocationID NOT IN (264, 265)) "
+    "SELECT PULocationID AS zone_id, count(*) AS trip_count, count(s.id) AS shareable_count FROM e LEFT JOIN s USING (id) GROUP BY 1"
+)

@@ -9,12 +9,14 @@ check laws and brute-force results instead.
 from __future__ import annotations
 
 from meterflow.ml import population_sql as ml
+from meterflow.ml.drift_sql import FEATURE_DRIFT_SQL
 from meterflow.operators import cleaning_sql as cl
 from meterflow.operators import enrich_sql as en
 from meterflow.operators import reports_sql as rp
 from meterflow.operators import zones_sql as zn
 from meterflow.plans import jobs_sql as jb
 from meterflow.sources import feed_sql as fd
+from meterflow.streaming.feed_stream_sql import FEED_GAP_ALERTS_SQL
 
 
 def oracle_queries() -> dict[str, str]:
@@ -73,5 +75,8 @@ def oracle_queries() -> dict[str, str]:
         "feed_delivery_report": jb.FEED_DELIVERY_REPORT_SQL,
         "zone_hourly_balance": zn.ZONE_HOURLY_BALANCE_SQL,
         "unusual_demand_hours": zn.UNUSUAL_DEMAND_HOURS_SQL,
+        "shared_ride_potential": zn.SHARED_RIDE_POTENTIAL_SQL,
+        "feature_drift_report": FEATURE_DRIFT_SQL,
+        "feed_gap_alerts": FEED_GAP_ALERTS_SQL,
         "chart_datasets_job": jb.CHART_DATASETS_SQL,
     }

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.config import REGRESSION_FEATURES
+from meterflow.ml import drift
 from meterflow.ml import fare_model as fm
 from meterflow.ml import segmentation as seg
 from meterflow.operators import cleaning as cl
@@ -30,6 +31,7 @@ from meterflow.sources import compaction
 from meterflow.sources import store as trip_store
 from meterflow.sources.store import read_store, scan_date_range as _scan_date_range
 from meterflow.sources.tables import read_table, scan_auto_source as _scan_auto_source
+from meterflow.streaming import feed_gap_alerts as _feed_gap_alerts
 from meterflow.streaming import feed_stream
 from meterflow.streaming import stream_feed_to_store as _stream_feed_to_store
 from meterflow.streaming import stream_hourly_demand as _stream_hourly_demand
@@ -221,6 +223,14 @@ def zone_hourly_balance(spark: SparkSession, folder: str) -> DataFrame:
     return zones.zone_hourly_balance(_enriched(spark, folder))
 
 
+def zone_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.zone_importance(_enriched(spark, folder))
+
+
+def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.shared_ride_potential(_enriched(spark, folder))
+
+
 def unusual_demand_hours(spark: SparkSession, folder: str) -> DataFrame:
     return zones.unusual_demand_hours(_enriched(spark, folder))
 
@@ -323,6 +333,11 @@ def segment_feed_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.segment_feed_trips(_enriched(spark, folder), _feed(spark, folder), _payments(spark, folder), out)
 
 
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    delivered = en.enrich_trips(jobs.clean_feed(_feed(spark, folder)), _payments(spark, folder))
+    return drift.feature_drift(_enriched(spark, folder), delivered)
+
+
 def trip_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "trip_etl_job", folder)
     return jobs.trip_etl_job(spark, f"{folder}/trips.parquet", f"{folder}/trips.csv", out,
@@ -364,6 +379,11 @@ def compact_store_job(spark: SparkSession, folder: str, target_rows: int = compa
     return compaction.compact_store(spark, f"{run}/store", target_rows)
 
 
+def feed_gap_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    run = _fresh_dir(spark, "feed_gap_alerts", folder)
+    return _feed_gap_alerts(feed_stream(spark, f"{folder}/trip_feed.parquet"), f"{run}/result", f"{run}/checkpoint")
+
+
 def stream_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     run = _fresh_dir(spark, "stream_hourly_demand", folder)
     stream = feed_stream(spark, f"{folder}/trip_feed.parquet")

@@ -82,11 +82,13 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     as `feed_file` and the file's modification time as `received_at`.
 
     Reading as text keeps the raw values so that bad lines can be quarantined
-    with what was actually delivered.
+    with what was actually delivered. A file whose header differs from the others' fails
+    instead of mixing up its columns.
     """
     text_schema = T.StructType([f for f in FEED_TEXT_SCHEMA.fields if f.name not in LANDING_COLUMNS])
     df = (
         spark.read.option("header", "true")
+        .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

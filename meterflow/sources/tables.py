@@ -48,8 +48,10 @@ def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
     With a schema, columns are found by the names in the header, in any order and case.
     Inference costs an extra pass over the file; pass a schema for large inputs.
+    All files of a folder need the same header: Spark takes it from one of them, and reading
+    another that differs fails instead of mixing up its columns. Read such files separately.
     """
-    reader = spark.read.option("header", "true")
+    reader = spark.read.option("header", "true").option("enforceSchema", "false")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     text = reader.csv(path)

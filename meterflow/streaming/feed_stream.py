@@ -9,7 +9,7 @@ every late row must still count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,15 +38,17 @@ def feed_stream(
     path and modification time.
     """
     # Spark streams from a single file only if the path is a pattern.
+    folder = folder.rstrip("/")
     folder = f"{folder[:-1]}[{folder[-1]}]"
     reader = spark.readStream.option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "parquet":
         return reader.schema(FEED_TEXT_SCHEMA).parquet(folder)
     text_schema = T.StructType([f for f in FEED_TEXT_SCHEMA.fields if f.name not in LANDING_COLUMNS])
     # A stream needs its columns in the files' order: take it from the header of what has landed.
+    # A file that lands with another header stops the stream; its columns would be mixed up.
     landed = spark.read.option("header", "true").option("pathGlobFilter", file_glob).csv(folder).columns
     in_order = T.StructType([T.StructField(c, T.StringType()) for c in landed])
-    df = reader.option("header", "true").schema(in_order).csv(folder)
+    df = reader.option("header", "true").option("enforceSchema", "false").schema(in_order).csv(folder)
     return df.select(
         F.col("_metadata.file_path").alias("feed_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
@@ -131,3 +133,40 @@ def stream_hourly_demand(
     writer.trigger(availableNow=True).start().awaitTermination()
     spark = feed.sparkSession
     return spark.read.parquet(result_path).orderBy("pickup_date", "pickup_hour")
+
+
+def silences(landed: DataFrame) -> DataFrame:
+    """The runs of hours in which a hub's files failed to arrive: (hub, silent_from, resumed_at).
+
+    `landed` has the time of the first row (`first_at`) per `hub` and `hour`, counted from 1970. A
+    silence is over when the hub lands again; one that lasts until now has no `resumed_at`. Now is
+    the latest hour in which any hub landed.
+    """
+    latest = landed.agg(F.max("hour")).first()[0]
+    hours = Window.partitionBy("hub").orderBy("hour")
+    following = landed.select("hub", "hour", F.lead("hour").over(hours).alias("next"), F.lead("first_at").over(hours).alias("resumed_at"))
+    start = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(hours=(F.col("hour") + 1).cast("int"))
+    return following.where(F.coalesce("next", F.lit(latest)) > F.col("hour") + 1).select("hub", start.alias("silent_from"), "resumed_at")
+
+
+def feed_gap_alerts(feed: DataFrame, result_path: str, checkpoint_path: str, run_until_caught_up: bool = True):
+    """Keep the table of silent hubs at `result_path` up to date while files land.
+
+    A hub is the folder of its files. The state holds one row per hub and hour with a landing, so
+    files may come in any order: a late one ends, splits or shortens a silence. A hub falls silent as
+    soon as another one lands after a full hour without it. Each batch replaces the table as a whole,
+    and after a stop the last batch is done again, so no alert is lost or repeated.
+    """
+    hour = F.unix_date(F.col("received_at").cast("date")) * 24 + F.hour("received_at")
+    landed = feed.groupBy(F.regexp_extract("feed_file", "(?s)^(.*)/", 1).alias("hub"), hour.alias("hour")).agg(F.min("received_at").alias("first_at"))
+
+    def replace_result(batch: DataFrame, _batch_id: int) -> None:
+        batch = batch.persist()
+        silences(batch).write.mode("overwrite").parquet(result_path)
+        batch.unpersist()
+
+    writer = landed.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(replace_result)
+    if not run_until_caught_up:
+        return writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return feed.sparkSession.read.parquet(result_path)

@@ -10,9 +10,13 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The folders that `materialize` made in this process, by the DataFrame that reads them.
+_STEPS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for this session."""
@@ -43,7 +47,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = f"{shared_dir(df.sparkSession)}/meterflow/steps/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STEPS[out] = path
+    return out
+
+
+def discard(*steps: DataFrame) -> None:
+    """Delete the rows that `materialize` wrote for these DataFrames, once nothing reads them any more."""
+    for step in steps:
+        spark = step.sparkSession
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_STEPS.pop(step))
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
