@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from meterflow.config import CLUSTER_FEATURES, SegmentationParams
 from meterflow.functions.rounding import exact_mean
+from meterflow.ml import kmeans
 
 VECTOR = "scaled_vector"
 SWEEP_SCHEMA = "k int, silhouette double, wssse double"
@@ -120,16 +120,9 @@ def silhouette(assigned: DataFrame) -> DataFrame:
     return spark.createDataFrame([(value,)], "silhouette double")
 
 
-def silhouette_value(assigned: DataFrame, clusters_present: int | None = None) -> float | None:
-    """Mean silhouette, or None when fewer than two clusters are present.
-
-    Pass `clusters_present` when it is already known (a fitted model reports
-    its cluster sizes) to skip the pass that counts them.
-    """
-    present = clusters_present
-    if present is None:
-        present = assigned.select("cluster").distinct().limit(2).count()
-    if present < 2:
+def silhouette_value(assigned: DataFrame) -> float | None:
+    """Mean silhouette, or None when fewer than two clusters are present."""
+    if assigned.select("cluster").distinct().limit(2).count() < 2:
         return None
     evaluator = ClusteringEvaluator(
         featuresCol=VECTOR, predictionCol="cluster", metricName="silhouette", distanceMeasure="squaredEuclidean"
@@ -153,64 +146,63 @@ def within_cluster_sse(assigned: DataFrame, dim: int = len(CLUSTER_FEATURES)) ->
     return joined.agg(F.coalesce(F.sum(_squared_distance(x, F.col("centre"))), F.lit(0.0)).alias("wssse"))
 
 
-def cost_to_centres(assigned: DataFrame, centres: list[list[float]]) -> float:
-    """Sum of squared distances from each row to the given centre of its cluster."""
-    lit_centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-    centre = F.element_at(lit_centres, F.col("cluster") + 1)
-    value = assigned.agg(F.sum(_squared_distance(F.col("scaled_features"), centre))).first()[0]
-    return float(value or 0.0)
+@dataclass(frozen=True)
+class SegmentModel:
+    """The centres of a fit, in scaled features; a segment's number is its centre's place."""
+
+    centres: list[list[float]]
 
 
-def fit_kmeans(standardized: DataFrame, k: int, params: SegmentationParams = SegmentationParams()) -> KMeansModel:
-    kmeans = KMeans(
-        featuresCol=VECTOR, predictionCol="cluster", k=k, seed=params.seed, maxIter=params.max_iter, tol=params.tol
-    )
-    return kmeans.fit(_with_vector(standardized))
+def _segment_model(centres: np.ndarray) -> SegmentModel:
+    return SegmentModel([[float(x) for x in c] for c in centres])
+
+
+def fit_kmeans(standardized: DataFrame, k: int, params: SegmentationParams = SegmentationParams()) -> SegmentModel:
+    points = kmeans.pack_points(standardized, "scaled_features")
+    try:
+        return _segment_model(kmeans.fit(points, (k,), params.seed, params.max_iter, params.tol)[k])
+    finally:
+        points.unpersist()
+
+
+def _nearest(centres: list[tuple[int, list[float]]]) -> Column:
+    """The cluster number and the centre nearest to `scaled_features`; equal distances go to the lower number."""
+    x = F.col("scaled_features")
+    near = []
+    for number, centre in centres:
+        distance = reduce(Column.__add__, [(x[i] - F.lit(c)) * (x[i] - F.lit(c)) for i, c in enumerate(centre)])
+        near.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster"), F.array(*[F.lit(c) for c in centre]).alias("centre")))
+    return F.array_min(F.array(*near))
 
 
-def assign(model: KMeansModel, standardized: DataFrame) -> DataFrame:
-    out = model.transform(_with_vector(standardized))
-    return out.select("features", "scaled_features", F.col("cluster").cast("int").alias("cluster"))
+def assign(model: SegmentModel, standardized: DataFrame) -> DataFrame:
+    nearest = _nearest(list(enumerate(model.centres)))
+    return standardized.select("features", "scaled_features", nearest["cluster"].cast("int").alias("cluster"))
 
 
 @dataclass
 class SweepResult:
     table: DataFrame
-    models: dict[int, KMeansModel]
+    models: dict[int, SegmentModel]
 
 
-def kmeans_sweep(
-    standardized: DataFrame, params: SegmentationParams = SegmentationParams(), parallelism: int = 5
-) -> SweepResult:
+def kmeans_sweep(standardized: DataFrame, params: SegmentationParams = SegmentationParams()) -> SweepResult:
     """Fit k-means for each k and score each fit by silhouette and within-cluster
-    error. The input is persisted across the fits; a k whose fit leaves one
+    error. All fits share their passes over the rows; a k whose fit leaves one
     cluster is recorded with a null silhouette and the sweep goes on. Without any
     rows nothing can be fitted: both scores are null and there are no models."""
     spark = standardized.sparkSession
     if standardized.isEmpty():
         unscored = spark.createDataFrame([(int(k), None, None) for k in params.ks], SWEEP_SCHEMA)
         return SweepResult(unscored.orderBy("k"), {})
-    data = _with_vector(standardized).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def fit_and_score(k: int):
-        model = fit_kmeans(data, k, params)
-        assigned = model.transform(data).withColumn("cluster", F.col("cluster").cast("int"))
-        present = sum(1 for size in model.summary.clusterSizes if size > 0)
-        score = silhouette_value(assigned, present)
-        wssse = cost_to_centres(assigned, [list(c) for c in model.clusterCenters()])
-        return int(k), score, wssse, model
-
-    # The fits are independent: submit them as concurrent Spark jobs. Each fit is
-    # seeded, so the result does not depend on the order in which they finish.
+    points = kmeans.pack_points(standardized, "scaled_features")
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(params.ks)))) as pool:
-            results = list(pool.map(fit_and_score, params.ks))
+        fits = kmeans.fit(points, params.ks, params.seed, params.max_iter, params.tol)
+        scores = kmeans.scores(points, fits)
     finally:
-        data.unpersist()
-    rows = [r[:3] for r in results]
-    models = {r[0]: r[3] for r in results}
-    table = spark.createDataFrame(rows, SWEEP_SCHEMA).orderBy("k")
-    return SweepResult(table, models)
+        points.unpersist()
+    table = spark.createDataFrame([(int(k), *scores[k]) for k in params.ks], SWEEP_SCHEMA).orderBy("k")
+    return SweepResult(table, {k: _segment_model(c) for k, c in fits.items()})
 
 
 def select_best_k(sweep: DataFrame, fallback_k: int = 3) -> DataFrame:
@@ -229,9 +221,9 @@ def select_best_k(sweep: DataFrame, fallback_k: int = 3) -> DataFrame:
     )
 
 
-def save_segments(spark: SparkSession, model: KMeansModel, scaling: Scaling, path: str) -> None:
+def save_segments(spark: SparkSession, model: SegmentModel, scaling: Scaling, path: str) -> None:
     """Save a fitted segmentation, one row per segment: its centre, and the scaling it was fitted with."""
-    rows = [(i, [float(x) for x in c], scaling.means, scaling.deviations) for i, c in enumerate(model.clusterCenters())]
+    rows = [(i, c, scaling.means, scaling.deviations) for i, c in enumerate(model.centres)]
     spark.createDataFrame(rows, SEGMENT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
@@ -243,13 +235,8 @@ def assign_saved_segments(rows: DataFrame, path: str) -> DataFrame:
     """
     saved = sorted(rows.sparkSession.read.parquet(path).collect(), key=lambda r: r["cluster"])
     scaling = Scaling(saved[0]["means"], saved[0]["deviations"])
-    centres = [(F.lit(r["cluster"]), F.array(*[F.lit(x) for x in r["centre"]])) for r in saved]
     scaled = rows.withColumn("scaled_features", scaled_features(scaling))
-    near = [
-        F.struct(_squared_distance(F.col("scaled_features"), centre).alias("distance"), number.alias("cluster"), centre.alias("centre"))
-        for number, centre in centres
-    ]
-    nearest = scaled.withColumn("_near", F.array_min(F.array(*near)))
+    nearest = scaled.withColumn("_near", _nearest([(r["cluster"], r["centre"]) for r in saved]))
     return nearest.select(*scaled.columns, F.col("_near.cluster").alias("cluster"), F.col("_near.centre").alias("centre"))
 
 

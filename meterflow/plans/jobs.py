@@ -14,7 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -237,7 +236,7 @@ class Segmentation:
     best_k: int
     assigned: DataFrame
     profile: DataFrame
-    model: KMeansModel | None
+    model: seg.SegmentModel | None
     scaling: seg.Scaling
 
 
