@@ -55,7 +55,7 @@ from meterflow.sources.tables import (
     read_table,
     scan_auto_source,
 )
-from meterflow.workspace import materialize, spread
+from meterflow.workspace import in_small_parts, materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -301,7 +301,8 @@ def train_fare_model(enriched: DataFrame, params: ForestParams = ForestParams())
     """Population, features and a fixed seeded split; then fit, score and evaluate the forest."""
     split = split_for_training(enriched, params)
     counts = fm.split_counts(split)
-    model = fm.fit_fare_forest(split.where(F.col("split") == "train"), params)
+    train = in_small_parts(split.where(F.col("split") == "train"), counts.first()["train_count"])
+    model = fm.fit_fare_forest(train, params)
     scored = fm.predict_fare(model, split.where(F.col("split") == "test"))
     metrics = fm.regression_metrics(scored)
     return FareModel(split, model, scored, metrics, fm.feature_importance(model), counts)

@@ -14,6 +14,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows that one task may keep in memory for work that goes over them many times.
+PART_ROWS = 1_000_000
 #: The folders that `materialize` made in this process, by the DataFrame that reads them.
 _STEPS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -39,6 +41,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def in_small_parts(df: DataFrame, rows: int, most: int = PART_ROWS) -> DataFrame:
+    """`df`, which has `rows` rows, in enough parts that each holds about `most` rows or fewer.
+
+    Files are read in parts of equal compressed size, which may hold many millions of rows.
+    """
+    parts = -(-rows // most)
+    return df.repartition(parts) if parts > df.rdd.getNumPartitions() else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` as Parquet into the shared folder and return the rows read back.
 
