@@ -110,27 +110,31 @@ def shared_ride_potential(enriched: DataFrame, seconds: int = 300, seats: int =
     """Trips of each pickup zone, and how many of them could have shared a taxi with another trip.
 
     Two trips can share one if they have the same route between known zones, start at most `seconds`
-    apart and together have at most `seats` passengers. Exact repeats are one trip. Only the smallest
+    apart and together have at most `seats` passengers. Exact repeats, told by two 64-bit hashes of all
+    columns, are one trip, so that whole trips are not shuffled. Only the smallest
     party around each trip matters, so no pairs are made; a busy route is dealt out by days, each with
     the trips just before and after it.
     """
-    trips = enriched.distinct().withColumn("moment", F.unix_micros("pickup_datetime"))
     route, day, apart = ["PULocationID", "DOLocationID"], 86_400_000_000, seconds * 1_000_000
-    alike = trips.groupBy(*route, "moment", F.col("passenger_count").alias("party")).agg(F.count("*").alias("trips"))
+    # Hashes skip nulls, so where they are is hashed too.
+    values = [*enriched.columns, *[F.col(c).isNull() for c in enriched.columns]]
+    marks = [F.xxhash64(F.lit(salt), *values).alias(f"mark{salt}") for salt in (1, 2)]
+    same = [*route, "moment", "party"]
+    trips = enriched.select(*route, F.unix_micros("pickup_datetime").alias("moment"), F.col("passenger_count").alias("party"), *marks)
+    alike = trips.repartition(*same).distinct().groupBy(*same).agg(F.count("*").alias("trips"))
     known = ~F.col("PULocationID").isin(*unknown) & ~F.col("DOLocationID").isin(*unknown)
     days = F.array_distinct(F.transform(F.array(*[F.lit(s) for s in (-apart, 0, apart)]), lambda s: F.floor((F.col("moment") + s) / day)))
-    near = alike.where(known).withColumn("day", F.explode(days))
+    near = alike.withColumn("day", F.explode(days)).repartition(*route, "day")
     now = Window.partitionBy(*route, "day", "moment")
     around = Window.partitionBy(*route, "day").orderBy("moment")
     least = F.min("party").over(now)
     # Of the trips that start at the same moment, a trip itself doesn't count.
     others = F.when(F.col("party") > least, least).when(F.col("trips") > 1, F.col("party")).otherwise(F.lead("party").over(now.orderBy("party")))
     smallest = F.least(others, F.min("party").over(around.rangeBetween(-apart, -1)), F.min("party").over(around.rangeBetween(1, apart)))
-    shareable = (
+    shareable = F.when(known & (F.col("party") + F.col("other") <= seats), F.col("trips")).otherwise(0)
+    return (
         near.withColumn("other", smallest)
-        .where((F.col("day") == F.floor(F.col("moment") / day)) & (F.col("party") + F.col("other") <= seats))
+        .where(F.col("day") == F.floor(F.col("moment") / day))
         .groupBy(F.col("PULocationID").alias("zone_id"))
-        .agg(F.sum("trips").alias("shareable_count"))
+        .agg(F.sum("trips").alias("trip_count"), F.sum(shareable).alias("shareable_count"))
     )
-    total = alike.groupBy(F.col("PULocationID").alias("zone_id")).agg(F.sum("trips").alias("trip_count"))
-    return total.join(shareable, "zone_id", "left").select("zone_id", "trip_count", F.coalesce("shareable_count", F.lit(0)).alias("shareable_count"))
