@@ -39,10 +39,11 @@ from meterflow.operators.cleaning import (
     rule_failures,
 )
 from meterflow.operators.dedupe import first_landed
-from meterflow.operators.enrich import enrich_trips
+from meterflow.operators.enrich import calendar_columns, enrich_trips
 from meterflow.sources.feed import TRIP_FIELD_TYPES, scan_csv_feed
 from meterflow.sources.results import read_result_csv, write_result_csv
 from meterflow.sources.store import (
+    DATE_COLUMN,
     append_to_store,
     path_exists,
     place_date_column,
@@ -117,6 +118,13 @@ def enriched_from_tables(spark: SparkSession, folder: str, settings: JobSettings
     return enrich_trips(clean_trips(raw, settings.rules), payments, settings.bands)
 
 
+def enriched_by_date(clean: DataFrame, payments: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
+    """Enriched trips, dealt out by pickup date before they are enriched: the derived columns, which
+    make up more than half of a row, are not shuffled."""
+    dated = clean.withColumn(DATE_COLUMN, calendar_columns()[DATE_COLUMN])
+    return enrich_trips(dated.hint("rebalance", DATE_COLUMN), payments, settings.bands)
+
+
 def ingest(raw: DataFrame, payments: DataFrame, store_path: str, report_path: str | None = None,
            settings: JobSettings = JobSettings()) -> DataFrame:
     """Clean and enrich `raw`, replace the date-partitioned store with it, report
@@ -126,8 +134,8 @@ def ingest(raw: DataFrame, payments: DataFrame, store_path: str, report_path: st
     extra pass over the raw rows beyond counting them (footer-only for Parquet).
     """
     spark = raw.sparkSession
-    enriched = enrich_trips(clean_trips(raw, settings.rules), payments, settings.bands)
-    write_partitioned_by_date(enriched, store_path)
+    enriched = enriched_by_date(clean_trips(raw, settings.rules), payments, settings)
+    write_partitioned_by_date(enriched, store_path, dealt=True)
     stored = read_store(spark, store_path)
     report = report_from_counts(spark, raw.count(), stored.count())
     if report_path is not None:
@@ -189,6 +197,7 @@ def current_store(spark: SparkSession, sources: list[str], build: Callable[[], D
                   settings: JobSettings = JobSettings()) -> str:
     """The path of the stored dataset for its source tables as they are now.
 
+    `build` gives its rows, dealt out by date as `enriched_by_date` does.
     It is named after the path, size and time of every source file, the settings and the version
     of the rules, so it is written once and again only when one of them has changed."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sources)
@@ -196,7 +205,7 @@ def current_store(spark: SparkSession, sources: list[str], build: Callable[[], D
     rules = hashlib.sha1(repr((settings, STORE_VERSION)).encode()).hexdigest()[:8]
     path = _join(folder, f"{STORE}-{state}-{rules}")
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_partitioned_by_date(build(), path)
+        write_partitioned_by_date(build(), path, dealt=True)
     return path
 
 

@@ -59,6 +59,10 @@ def _enriched(spark, folder):
     return jobs.enriched_from_tables(spark, folder)
 
 
+def _enriched_by_date(spark, folder):
+    return jobs.enriched_by_date(_clean(spark, folder), _payments(spark, folder))
+
+
 def _fresh_dir(spark, name, folder):
     """A new folder for a run whose progress must not mix with other runs."""
     return f"{job_dir(spark, name, folder)}/run-{uuid.uuid4().hex[:12]}"
@@ -67,13 +71,13 @@ def _fresh_dir(spark, name, folder):
 def _current_store(spark, folder):
     """The store of the enriched trips, written only if the trips or the payment labels have changed since."""
     sources = [f"{folder}/trips.parquet", f"{folder}/payment_types.parquet"]
-    return jobs.current_store(spark, sources, lambda: _enriched(spark, folder), job_dir(spark, "current_store", folder))
+    return jobs.current_store(spark, sources, lambda: _enriched_by_date(spark, folder), job_dir(spark, "current_store", folder))
 
 
 def _stored(spark, folder, name):
     """Build and store the enriched trips for `name`, returning the store path."""
     path = f"{job_dir(spark, name, folder)}/{jobs.STORE}"
-    trip_store.write_partitioned_by_date(_enriched(spark, folder), path)
+    trip_store.write_partitioned_by_date(_enriched_by_date(spark, folder), path, dealt=True)
     return path
 
 
@@ -311,7 +315,7 @@ def _store_for_merging(spark, folder, name):
     """A store of the enriched trips that `name` merges the feed into. It is written once for each
     state of the tables, so a second run finds the trips that the first one added."""
     sources = [f"{folder}/{table}.parquet" for table in ("trips", "payment_types", "trip_feed")]
-    return jobs.current_store(spark, sources, lambda: _enriched(spark, folder), job_dir(spark, name, folder))
+    return jobs.current_store(spark, sources, lambda: _enriched_by_date(spark, folder), job_dir(spark, name, folder))
 
 
 def merge_feed_into_store(spark: SparkSession, folder: str) -> DataFrame:

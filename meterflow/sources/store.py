@@ -17,9 +17,9 @@ COMPACTIONS = "_compactions"
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def _writer(df: DataFrame, by: str):
+def _writer(df: DataFrame, by: str, dealt: bool = False):
     return (
-        df.hint("rebalance", by)
+        (df if dealt else df.hint("rebalance", by))
         .write.option("compression", "snappy")
         # Whatever the session's setting, overwriting replaces every date.
         .option("partitionOverwriteMode", "static")
@@ -38,10 +38,11 @@ def written_by_stream(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_spark_metadata")
 
 
-def write_partitioned_by_date(df: DataFrame, path: str, by: str = DATE_COLUMN) -> None:
+def write_partitioned_by_date(df: DataFrame, path: str, by: str = DATE_COLUMN, dealt: bool = False) -> None:
     """Replace the dataset at `path` with `df`, one sub-folder per value of `by`
-    (stray dates included), Snappy-compressed Parquet."""
-    _writer(df, by).mode("overwrite").parquet(path)
+    (stray dates included), Snappy-compressed Parquet. Rows that are `dealt` out by
+    `by` already are not shuffled again."""
+    _writer(df, by, dealt).mode("overwrite").parquet(path)
 
 
 def append_to_store(df: DataFrame, path: str, by: str = DATE_COLUMN) -> None:
