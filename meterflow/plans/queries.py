@@ -35,7 +35,7 @@ from meterflow.streaming import feed_gap_alerts as _feed_gap_alerts
 from meterflow.streaming import feed_stream
 from meterflow.streaming import stream_feed_to_store as _stream_feed_to_store
 from meterflow.streaming import stream_hourly_demand as _stream_hourly_demand
-from meterflow.workspace import job_dir
+from meterflow.workspace import job_dir, materialize
 
 
 
@@ -401,6 +401,12 @@ def _standardized(spark, folder):
     return seg.standardize_features(seg.assemble_features(seg.clustering_population(_enriched(spark, folder))))
 
 
+def _sweep(spark, folder):
+    """The k sweep over features that are written once, so the trips are read and enriched once."""
+    features = materialize(seg.assemble_features(seg.clustering_population(_enriched(spark, folder))))
+    return seg.kmeans_sweep(seg.standardize_features(features)).table
+
+
 def clustering_population(spark: SparkSession, folder: str) -> DataFrame:
     return seg.clustering_population(_enriched(spark, folder))
 
@@ -422,11 +428,11 @@ def within_cluster_sse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return seg.kmeans_sweep(_standardized(spark, folder)).table
+    return _sweep(spark, folder)
 
 
 def select_best_k(spark: SparkSession, folder: str) -> DataFrame:
-    return seg.select_best_k(seg.kmeans_sweep(_standardized(spark, folder)).table)
+    return seg.select_best_k(_sweep(spark, folder))
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
