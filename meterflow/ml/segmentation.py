@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.config import CLUSTER_FEATURES, SegmentationParams
 from meterflow.functions.rounding import exact_mean
 from meterflow.ml import kmeans
+from meterflow.workspace import computed_once
 
 VECTOR = "scaled_vector"
 SWEEP_SCHEMA = "k int, silhouette double, wssse double"
@@ -32,7 +33,7 @@ PROFILE_NAMES = (
 
 def clustering_population(enriched: DataFrame, params: SegmentationParams = SegmentationParams()) -> DataFrame:
     """The trips of `clustering_rows`, projected to the six features."""
-    return clustering_rows(enriched, params).select(*CLUSTER_FEATURES)
+    return clustering_rows(computed_once(enriched.select(*CLUSTER_FEATURES)), params)
 
 
 def clustering_rows(enriched: DataFrame, params: SegmentationParams = SegmentationParams()) -> DataFrame:

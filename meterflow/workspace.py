@@ -13,6 +13,7 @@ import uuid
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Rows that one task may keep in memory for work that goes over them many times.
 PART_ROWS = 1_000_000
@@ -50,6 +51,15 @@ def in_small_parts(df: DataFrame, rows: int, most: int = PART_ROWS) -> DataFrame
     return df.repartition(parts) if parts > df.rdd.getNumPartitions() else df
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """`df` with its columns computed before any filter that is put on it.
+
+    Spark moves a filter below derived columns and then computes them anew in every condition
+    that names them. It doesn't move one below the unpacking of a struct.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` as Parquet into the shared folder and return the rows read back.
 

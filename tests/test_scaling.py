@@ -61,3 +61,10 @@ def test_parts_hold_few_rows(spark):
     rows = spark.range(0, 1000, 1, 2)
     assert in_small_parts(rows, 1000, most=100).rdd.getNumPartitions() == 10
     assert in_small_parts(rows, 1000, most=500).rdd.getNumPartitions() == 2
+
+
+def test_features_are_computed_once_per_trip(spark):
+    enriched = enrich_trips(clean_trips(trips_df(spark, [trip()])), payments_df(spark))
+    assembled = seg.assemble_features(seg.clustering_population(enriched))
+    assert assembled.count() == 1
+    assert assembled._jdf.queryExecution().optimizedPlan().toString().count("round(") == 3  # duration, fare per mile and speed
