@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.config import JobSettings
+from meterflow.config import CLUSTER_FEATURES, JobSettings
 from meterflow.functions.rounding import exact_mean, exact_sum
 from meterflow.ml import segmentation as seg
 from meterflow.operators.enrich import enrich_trips
 from meterflow.plans import jobs
 from meterflow.sources.store import path_exists
+from meterflow.workspace import computed_once
 
 
 def run_once(spark: SparkSession, folder: str, steps: dict[str, Callable[[], object]]) -> list[str]:
@@ -109,5 +110,6 @@ def segment_feed_trips(
 def assign_feed_trips(feed_text: DataFrame, payments: DataFrame, model_path: str, settings: JobSettings = JobSettings()) -> DataFrame:
     """Delivered trips with their segment of a saved segmentation; nothing is fitted."""
     trips = enrich_trips(jobs.clean_feed(feed_text, settings), payments, settings.bands)
-    rows = seg.assemble_features(seg.clustering_rows(trips, settings.segmentation), keep=False)
+    needed = computed_once(trips.select("feed_file", "pickup_datetime", *CLUSTER_FEATURES))
+    rows = seg.assemble_features(seg.clustering_rows(needed, settings.segmentation), keep=False)
     return seg.assign_saved_segments(rows.select("feed_file", "pickup_datetime", "features"), model_path)

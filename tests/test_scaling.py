@@ -9,7 +9,7 @@ from meterflow.ml import segmentation as seg
 from meterflow.operators.cleaning import clean_trips
 from meterflow.operators.enrich import enrich_trips
 from meterflow.operators.zones import shared_ride_potential
-from meterflow.plans import jobs
+from meterflow.plans import deliveries, jobs
 from meterflow.workspace import in_small_parts
 from tests.rows import payments_df, trip, trips_df
 
@@ -68,3 +68,12 @@ def test_features_are_computed_once_per_trip(spark):
     assembled = seg.assemble_features(seg.clustering_population(enriched))
     assert assembled.count() == 1
     assert assembled._jdf.queryExecution().optimizedPlan().toString().count("round(") == 3  # duration, fare per mile and speed
+
+
+def test_delivered_trips_are_read_once_from_their_text(spark, scratch):
+    feed = trips_df(spark, [trip()]).withColumnRenamed("Airport_fee", "airport_fee")
+    text = feed.select(F.lit("a.csv").alias("feed_file"), F.col("tpep_pickup_datetime").alias("received_at"), *[F.col(c).cast("string") for c in feed.columns])
+    seg.save_segments(spark, seg.SegmentModel([[0.0] * 6]), seg.Scaling([0.0] * 6, [1.0] * 6), f"{scratch}/segments")
+    assigned = deliveries.assign_feed_trips(text, payments_df(spark), f"{scratch}/segments")
+    assert [r["cluster"] for r in assigned.collect()] == [0]
+    assert assigned._jdf.queryExecution().optimizedPlan().toString().count("round(") == 3  # duration, fare per mile and speed
