@@ -23,6 +23,8 @@ DRAWS = 5
 DRAWN_PER_CLUSTER = 4
 #: Starts tried on the weighted candidates; the best one is used.
 STARTS = 10
+#: With many more points than this, a fit first runs over about this many, drawn at random, and goes on from there over all.
+FIRST_POINTS = 1_000_000
 
 
 def pack_points(rows: DataFrame, column: str) -> RDD:
@@ -123,10 +125,23 @@ def first_centres(points: RDD, ks: Sequence[int], seed: int) -> dict[int, np.nda
     return {k: min((_start(candidates, weights, k, np.random.default_rng([seed, k, i])) for i in range(STARTS)), key=lambda s: s[0])[1] for k in ks}
 
 
-def fit(points: RDD, ks: Sequence[int], seed: int, max_iter: int, tol: float) -> dict[int, np.ndarray]:
-    """The centres for each k. A fit ends when none of its centres moves by more than `tol`, or after `max_iter` passes."""
-    centres = first_centres(points, ks, seed)
-    moving = set(ks)
+def _some(points: RDD, share: float, seed: int) -> RDD:
+    """Each point with the chance `share`, in few blocks, kept for the passes over them."""
+
+    def part(index: int, blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        random = np.random.default_rng([seed, index])
+        drawn = [block[random.random(len(block)) < share] for block in blocks]
+        if drawn:
+            yield np.concatenate(drawn)
+
+    tasks = min(points.getNumPartitions(), points.context.defaultParallelism)
+    return points.mapPartitionsWithIndex(part).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _settle(points: RDD, centres: dict[int, np.ndarray], max_iter: int, tol: float) -> dict[int, np.ndarray]:
+    """Move the centres of each fit to the means of their points until none moves by more than `tol`, or for `max_iter` passes."""
+    centres = dict(centres)
+    moving = set(centres)
     for _ in range(max_iter):
         if not moving:
             break
@@ -139,6 +154,23 @@ def fit(points: RDD, ks: Sequence[int], seed: int, max_iter: int, tol: float) ->
     return centres
 
 
+def fit(points: RDD, ks: Sequence[int], seed: int, max_iter: int, tol: float) -> dict[int, np.ndarray]:
+    """The centres for each k. A fit ends when none of its centres moves by more than `tol`, or after `max_iter` passes.
+
+    Most of the way is the same for a part of the points as for all. With many points it is gone on a
+    part, so that few passes over all of them are left; these always decide where the centres end.
+    """
+    count = points.map(len).sum()
+    if count <= 2 * FIRST_POINTS:
+        return _settle(points, first_centres(points, ks, seed), max_iter, tol)
+    some = _some(points, FIRST_POINTS / count, seed)
+    try:
+        near = _settle(some, first_centres(some, ks, seed), max_iter, tol)
+    finally:
+        some.unpersist()
+    return _settle(points, near, max_iter, tol)
+
+
 def scores(points: RDD, fits: dict[int, np.ndarray]) -> dict[int, tuple[float | None, float]]:
     """For each fit the mean silhouette, by squared Euclidean distance, and the sum of squared distances to
     the centres. The silhouette is None when fewer than two clusters have points.

@@ -260,7 +260,7 @@ def segment_trips(enriched: DataFrame, params: SegmentationParams = Segmentation
     population = seg.clustering_population(enriched, params)
     # The features feed all fits and their scores: write them once, and take the scaling
     # statistics from what is written, so the trips are read once.
-    features = materialize(spread(seg.assemble_features(population)))
+    features = materialize(spread(seg.assemble_features(population).select("features")))
     scaling = seg.feature_scaling(features)
     standardized = features.select("features", seg.scaled_features(scaling).alias("scaled_features"))
     sweep = seg.kmeans_sweep(standardized, params)

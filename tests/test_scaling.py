@@ -29,6 +29,18 @@ def test_all_fits_share_their_passes(spark, monkeypatch):
     assert len(passes) <= 6 + 2 and max(passes) == 3
 
 
+def test_large_fits_start_on_a_part_and_end_on_all_points(spark, monkeypatch):
+    points = kmeans.pack_points(_points(spark), "scaled_features")
+    plain = kmeans.scores(points, kmeans.fit(points, (4,), 42, 50, 1e-4))
+    started_on = []
+    start = kmeans.first_centres
+    monkeypatch.setattr(kmeans, "FIRST_POINTS", 100)
+    monkeypatch.setattr(kmeans, "first_centres", lambda some, *more: started_on.append(some.map(len).sum()) or start(some, *more))
+    centres = kmeans.fit(points, (4,), 42, 50, 1e-4)
+    assert 50 < started_on[0] < 200
+    assert np.allclose(kmeans.scores(points, centres)[4], plain[4], rtol=1e-6)
+
+
 def test_shared_scores_equal_those_of_each_assignment(spark):
     rows = _points(spark)
     sweep = seg.kmeans_sweep(rows, SegmentationParams(ks=(2, 4)))
