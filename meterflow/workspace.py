@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows that one task may keep in memory for work that goes over them many times.
-PART_ROWS = 1_000_000
+PART_ROWS = 250_000
 #: The folders that `materialize` made in this process, by the DataFrame that reads them.
 _STEPS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 

@@ -73,6 +73,7 @@ def test_parts_hold_few_rows(spark):
     rows = spark.range(0, 1000, 1, 2)
     assert in_small_parts(rows, 1000, most=100).rdd.getNumPartitions() == 10
     assert in_small_parts(rows, 1000, most=500).rdd.getNumPartitions() == 2
+    assert in_small_parts(rows, 1_000_000).rdd.getNumPartitions() == 4
 
 
 def test_features_are_computed_once_per_trip(spark):
