@@ -64,9 +64,12 @@ def split_counts(split: DataFrame) -> DataFrame:
 
 
 def fit_fare_forest(train: DataFrame, params: ForestParams = ForestParams()) -> RandomForestRegressionModel:
-    """Random forest regression of the amount on `features`."""
+    """Random forest regression of the amount on `features`.
+
+    Each row's place in every tree is kept between levels, so no level starts again at the roots.
+    """
     forest = RandomForestRegressor(
-        featuresCol=VECTOR, labelCol=LABEL, numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed
+        featuresCol=VECTOR, labelCol=LABEL, numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed, cacheNodeIds=True
     )
     return forest.fit(train.withColumn(VECTOR, array_to_vector("features")))
 

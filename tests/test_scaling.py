@@ -1,9 +1,12 @@
 """Work that must not grow faster than the trips: shared k-means passes, small shuffles, small parts."""
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from meterflow.config import SegmentationParams
+from meterflow.config import ForestParams, SegmentationParams
+from meterflow.ml import fare_model as fm
 from meterflow.ml import kmeans
 from meterflow.ml import segmentation as seg
 from meterflow.operators.cleaning import clean_trips
@@ -76,6 +79,15 @@ def test_parts_hold_few_rows(spark):
     assert in_small_parts(rows, 1_000_000).rdd.getNumPartitions() == 4
 
 
+def test_forest_keeps_places_between_levels_and_grows_the_same_trees(spark):
+    rows = _points(spark).select("features", F.col("features")[0].alias("total_amount"))
+    model = fm.fit_fare_forest(rows, ForestParams(num_trees=3, max_depth=4))
+    assert model.getCacheNodeIds()
+    plain = RandomForestRegressor(featuresCol=fm.VECTOR, labelCol=fm.LABEL, numTrees=3, maxDepth=4, seed=42)
+    trees = plain.fit(rows.withColumn(fm.VECTOR, array_to_vector("features"))).trees
+    assert [t.toDebugString.split("\n")[1:] for t in model.trees] == [t.toDebugString.split("\n")[1:] for t in trees]
+
+
 def test_features_are_computed_once_per_trip(spark):
     enriched = enrich_trips(clean_trips(trips_df(spark, [trip()])), payments_df(spark))
     assembled = seg.assemble_features(seg.clustering_population(enriched))
