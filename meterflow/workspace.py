@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Rows that one task may keep in memory for work that goes over them many times.
 PART_ROWS = 250_000
+#: Parts that the rows of one part of a table as read from its files are dealt out to.
+PARTS_PER_READ = 4
 #: The folders that `materialize` made in this process, by the DataFrame that reads them.
 _STEPS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -38,8 +40,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 def spread(df: DataFrame) -> DataFrame:
     """The rows in as many parts as the session's shuffles have, for work that goes over
-    them many times, however few files they came from."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    them many times, however few files they came from.
+
+    Tables read in many parts get more of them, so that no part grows with the table.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(parts, PARTS_PER_READ * df.rdd.getNumPartitions()))
 
 
 def in_small_parts(df: DataFrame, rows: int, most: int = PART_ROWS) -> DataFrame:

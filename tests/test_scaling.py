@@ -13,7 +13,7 @@ from meterflow.operators.cleaning import clean_trips
 from meterflow.operators.enrich import enrich_trips
 from meterflow.operators.zones import shared_ride_potential
 from meterflow.plans import deliveries, jobs
-from meterflow.workspace import in_small_parts
+from meterflow.workspace import in_small_parts, spread
 from tests.rows import payments_df, trip, trips_df
 
 
@@ -79,6 +79,11 @@ def test_parts_hold_few_rows(spark):
     assert in_small_parts(rows, 1_000_000).rdd.getNumPartitions() == 4
 
 
+def test_spread_parts_grow_in_number_with_the_table(spark):
+    assert spread(spark.range(0, 1000, 1, 1)).rdd.getNumPartitions() == 8
+    assert spread(spark.range(0, 1000, 1, 50)).rdd.getNumPartitions() == 200
+
+
 def test_forest_keeps_places_between_levels_and_grows_the_same_trees(spark):
     rows = _points(spark).select("features", F.col("features")[0].alias("total_amount"))
     model = fm.fit_fare_forest(rows, ForestParams(num_trees=3, max_depth=4))
