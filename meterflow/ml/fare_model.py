@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.config import REGRESSION_FEATURES, ForestParams
 from meterflow.ml.segmentation import assemble_features
+from meterflow.workspace import computed_once
 
 LABEL = "total_amount"
 VECTOR = "feature_vector"
@@ -26,7 +27,7 @@ def regression_rows(enriched: DataFrame, params: ForestParams = ForestParams())
 def regression_population(enriched: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """The fare-model rows projected to the six features and the label. A null
     payment code is kept here and dropped when the features are assembled."""
-    return regression_rows(enriched, params).select(*REGRESSION_FEATURES, LABEL)
+    return regression_rows(computed_once(enriched.select(*REGRESSION_FEATURES, LABEL)), params)
 
 
 def assemble_regression_features(population: DataFrame) -> DataFrame:

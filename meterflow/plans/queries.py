@@ -35,7 +35,7 @@ from meterflow.streaming import feed_gap_alerts as _feed_gap_alerts
 from meterflow.streaming import feed_stream
 from meterflow.streaming import stream_feed_to_store as _stream_feed_to_store
 from meterflow.streaming import stream_hourly_demand as _stream_hourly_demand
-from meterflow.workspace import job_dir, materialize
+from meterflow.workspace import computed_once, job_dir, materialize
 
 
 
@@ -502,5 +502,6 @@ def fare_model_job(spark: SparkSession, folder: str) -> DataFrame:
 def predict_feed_fares(spark: SparkSession, folder: str) -> DataFrame:
     fitted = jobs.train_fare_model(_enriched(spark, folder))
     feed = en.enrich_trips(jobs.clean_feed(_feed(spark, folder)), _payments(spark, folder))
+    feed = computed_once(feed.select("feed_file", "pickup_datetime", *REGRESSION_FEATURES, "total_amount"))
     rows = seg.assemble_features(fm.regression_rows(feed), REGRESSION_FEATURES, keep=False)
     return fm.predict_fare(fitted.model, rows, keep=("feed_file", "pickup_datetime", "features", "total_amount"))

@@ -93,6 +93,13 @@ def test_forest_keeps_places_between_levels_and_grows_the_same_trees(spark):
     assert [t.toDebugString.split("\n")[1:] for t in model.trees] == [t.toDebugString.split("\n")[1:] for t in trees]
 
 
+def test_fare_features_are_computed_once_per_trip(spark):
+    enriched = enrich_trips(clean_trips(trips_df(spark, [trip()])), payments_df(spark))
+    assembled = fm.assemble_regression_features(fm.regression_population(enriched))
+    assert assembled.count() == 1
+    assert assembled._jdf.queryExecution().optimizedPlan().toString().count("round(") == 1  # the duration
+
+
 def test_features_are_computed_once_per_trip(spark):
     enriched = enrich_trips(clean_trips(trips_df(spark, [trip()])), payments_df(spark))
     assembled = seg.assemble_features(seg.clustering_population(enriched))
